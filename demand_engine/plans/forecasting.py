@@ -47,11 +47,20 @@ def materialized_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class DemandData:
-    """One job's split table, its train and test parts and its data version."""
+    """One job's split table, its train and test parts and its data version.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Built from the raw tables of ``data_dir``, or from a given hourly table (as kept
+    current by the streaming refresh) enriched with the folder's weather and holidays.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, hourly: DataFrame | None = None):
         self.spark = spark
-        self.split = materialized_split(spark, data_dir)
+        if hourly is None:
+            self.split = materialized_split(spark, data_dir)
+        else:
+            features = D.engineer(build_prepared(spark, data_dir, hourly))
+            table = split_rows(features, D.series_order(features), TRAIN_SHARE)
+            self.split = io.write_table(table, workspace(spark, "demand_split_refresh"))
         self._version: str | None = None
 
     @property
@@ -258,13 +267,15 @@ def _existing_run(spark: SparkSession, version: str, spec: M.RegressionSpec):
     )
 
 
-def train_shipped(spark: SparkSession, data_dir: str) -> tuple[DemandData, PipelineModel, dict]:
+def train_shipped(
+    spark: SparkSession, data_dir: str, hourly: DataFrame | None = None
+) -> tuple[DemandData, PipelineModel, dict]:
     """Train the shipped model once per data version, recording the run.
 
     When the data version already has a run, its saved model is loaded instead of
     training again. Returns the data, the model and the run record.
     """
-    data = DemandData(spark, data_dir)
+    data = DemandData(spark, data_dir, hourly)
     spec = M.boosted_spec("default", log_target=True)
     run = _existing_run(spark, data.version, spec)
     if run is not None:
