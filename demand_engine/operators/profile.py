@@ -157,27 +157,42 @@ def histogram(
 
 
 def correlations(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair, pairwise-complete.
+    """Pearson correlation of every ordered pair of columns, pairwise-complete.
 
-    Both standard deviations are taken over the rows where the pair is complete; a
-    constant column or fewer than two complete rows gives null. One aggregation
-    computes every pair; ``r(a, b)`` and ``r(b, a)`` are the same value.
+    Each row is unpivoted into one (a, b, x_a, x_b) entry per unordered column pair,
+    entries with a missing value are dropped, and one grouped aggregation over the
+    pair key gives the covariance and both standard deviations over exactly the
+    complete rows. A constant column or fewer than two complete rows gives null, and
+    ``r(a, b)`` and ``r(b, a)`` are the same value.
     """
     x = {c: F.col(c).cast("double") for c in cols}
-    exprs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = x[a].isNotNull() & x[b].isNotNull()
-            xa, xb = F.when(both, x[a]), F.when(both, x[b])
-            r = F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb))
-            exprs.append(r.alias(f"{a}__{b}"))
-    agg = df.agg(*exprs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            key = f"{a}__{b}" if i <= j else f"{b}__{a}"
-            entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(key).alias("r")))
-    return agg.select(F.inline(F.array(*entries)))
+    pairs = [
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), x[a].alias("xa"), x[b].alias("xb"))
+        for i, a in enumerate(cols)
+        for b in cols[i:]
+    ]
+    long = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    stats = (
+        long.where(F.col("xa").isNotNull() & F.col("xb").isNotNull())
+        .groupBy("a", "b")
+        .agg(
+            F.try_divide(
+                F.covar_samp("xa", "xb"), F.stddev_samp("xa") * F.stddev_samp("xb")
+            ).alias("r")
+        )
+    )
+    names = F.array(*[F.lit(c) for c in cols])
+    grid = df.sparkSession.range(1).select(F.explode(names).alias("a")).select(
+        "a", F.explode(names).alias("b")
+    )
+    order = {c: i for i, c in enumerate(cols)}
+    rank = F.create_map(*[v for c, i in order.items() for v in (F.lit(c), F.lit(i))])
+    first = F.when(rank[F.col("a")] <= rank[F.col("b")], F.col("a")).otherwise(F.col("b"))
+    second = F.when(rank[F.col("a")] <= rank[F.col("b")], F.col("b")).otherwise(F.col("a"))
+    keyed = grid.select("a", "b", first.alias("_a"), second.alias("_b"))
+    return keyed.join(
+        stats.select(F.col("a").alias("_a"), F.col("b").alias("_b"), "r"), ["_a", "_b"], "left"
+    ).select("a", "b", "r")
 
 
 def approx_percentiles(

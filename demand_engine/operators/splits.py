@@ -93,12 +93,12 @@ def seeded_split(
         *cols,
         F.explode(
             F.array(
-                F.struct(F.lit("test").alias("split"), F.col("_test").alias("k")),
-                F.struct(F.lit("train").alias("split"), (F.col("_m") - F.col("_test")).alias("k")),
+                F.struct(F.lit("test").alias("split"), F.col("_test").alias("_k")),
+                F.struct(F.lit("train").alias("split"), (F.col("_m") - F.col("_test")).alias("_k")),
             )
         ).alias("_p"),
-    ).select(*cols, F.col("_p.split").alias("split"), F.col("_p.k").alias("k"))
-    return expand_counts(parts.where(F.col("k") > 0), "k", chunk_rows)
+    ).select(*cols, F.col("_p.split").alias("split"), F.col("_p._k").alias("_k"))
+    return expand_counts(parts.where(F.col("_k") > 0), "_k", chunk_rows)
 
 
 def expand_counts(df: DataFrame, count: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
