@@ -2,25 +2,31 @@
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``
 (every executor and a restarted driver can reach it). The setting is read from the
-session; this module never sets it.
+session; only a local session may leave it unset.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 WORKSPACE_NAME = "demand_engine"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder.
+
+    A local session without one gets a folder of its own, once. A cluster must name a
+    shared folder, as its machines do not see each other's disks.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set: jobs need a shared folder to write to")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder to write to"
-        )
     return root.rstrip("/")
 
 
