@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demand_engine.llm.components import connected_components
@@ -49,20 +49,35 @@ PART_SHINGLES = 2_000_000
 HUBS = 8
 
 
-def least_shared(sample: int, percent: int, chance: float = 1e-12) -> int:
+def least_shared(shingles: int, sample: int, percent: int, chance: float = 1e-12) -> int:
     """How many of two linked sets' ``sample`` smallest hashes are common, but for ``chance``.
 
-    Each of the smallest hashes of the union lies in both sets with a probability of at
-    least the similarity, so the count is bounded by a binomial tail.
+    One set has ``shingles`` elements, so the union has at most ``shingles`` / similarity. Its
+    smallest hashes are a draw without replacement from the union, and those in the
+    intersection belong to both sets' samples.
     """
-    p, total = percent / 100, 0.0
-    for k in range(sample + 1):
-        total += math.comb(sample, k) * p**k * (1 - p) ** (sample - k)
+    union = max(shingles * 100 // percent, sample)
+    common = -(-union * percent // 100)
+    ways = lambda n, k: math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+    total = 0.0
+    for k in range(max(0, sample - (union - common)), sample + 1):
+        total += math.exp(ways(common, k) + ways(union - common, sample - k) - ways(union, sample))
         if total > chance:
             return k
     return sample
 
 
+def needed_in_sample(shingles: Column, sample: int, percent: int) -> Column:
+    """``least_shared`` for a column of set sizes, in steps; sets that fit the sample need their whole share."""
+    whole = F.ceil(shingles * percent / 100).cast("int")
+    found = F.when(shingles * 100 <= sample * percent, whole)
+    size = sample * percent // 100
+    while size < 1000 * sample:
+        size = size * 9 // 8 + 1
+        found = found.when(shingles <= size, F.least(whole, F.lit(least_shared(size, sample, percent))))
+    return found.otherwise(F.lit(least_shared(1000 * size, sample, percent)))
+
+
 def document_sets(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, sample: int = SAMPLE) -> DataFrame:
     """(doc_id, n_shingles, digest, sample) of every document; digest is null for an empty set."""
 
@@ -207,14 +222,11 @@ def jaccard_components(
     # Sampled shingles that several sets share, and the sets that have enough of them.
     entries = firsts.select("doc_id", "n_shingles", F.explode("sample").alias("token"))
     frequent = entries.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    few = least_shared(sample, percent)
-    whole = F.ceil(F.col("n_shingles") * percent / 100)
-    needed = F.when(F.col("n_shingles") * 100 <= sample * percent, whole).otherwise(F.least(whole, F.lit(few)))
     candidates = (
         entries.join(frequent, "token")
         .groupBy("doc_id", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("shared"))
-        .withColumn("needed", needed)
+        .withColumn("needed", needed_in_sample(F.col("n_shingles"), sample, percent))
         .where(F.size("shared") >= F.col("needed"))
         .select(
             "doc_id",
@@ -260,7 +272,7 @@ def jaccard_components(
 
     # Sets that the matrix sends to groups, or to parts of their own, where they are not yet linked.
     named = members.join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "group", "central", "rare", F.coalesce("component", "doc_id").alias("component")
+        "doc_id", "group", "n_shingles", "central", "rare", F.coalesce("component", "doc_id").alias("component")
     )
     named = scratch.keep(named, "named")
     state = named.groupBy(F.col("group").alias("host")).agg(
@@ -269,11 +281,14 @@ def jaccard_components(
     centre = named.groupBy(F.col("group").alias("host")).agg(
         F.max_by("component", F.struct("central", "doc_id")).alias("_main")
     )
-    entry = named.select("doc_id", "group", "component", F.explode("rare").alias("token"))
-    matrix = entry.select("token", F.col("group").alias("host")).distinct()
+    entry = named.select("doc_id", "group", "n_shingles", "component", F.explode("rare").alias("token"))
+    matrix = entry.groupBy("token", F.col("group").alias("host")).agg(
+        F.min("n_shingles").alias("_least"), F.max("n_shingles").alias("_most")
+    )
     across = (
         entry.join(matrix, "token")
         .where("host > group")
+        .where((F.col("n_shingles") * 100 >= F.col("_least") * percent) & (F.col("_most") * 100 >= F.col("n_shingles") * percent))
         .select("doc_id", "component", "host")
         .distinct()
         .join(state, "host")
