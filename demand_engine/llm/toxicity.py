@@ -83,20 +83,26 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -35, 35)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 250) -> np.ndarray:
-    """Weights and intercept (last) by accelerated gradient descent with an L2 penalty."""
-    x = np.column_stack([x, np.ones(len(x), np.float32)]).astype(np.float32)
-    w = ahead = np.zeros(x.shape[1], np.float32)
-    v = np.random.default_rng(0).normal(size=x.shape[1]).astype(np.float32)
+def fit_logistic(x: np.ndarray, y: np.ndarray, rows: np.ndarray | None = None, penalty: float = 1.0, steps: int = 250) -> np.ndarray:
+    """Weights and intercept (last) by accelerated gradient descent with an L2 penalty.
+
+    ``rows`` marks the rows to learn from; the matrix is never copied.
+    """
+    use = np.ones(len(x), np.float32) if rows is None else rows.astype(np.float32)
+    v = np.ones(x.shape[1] + 1, np.float32)
+    top = 1.0
     for _ in range(12):
-        v = x.T @ (x @ v)
-        v /= np.linalg.norm(v) + 1e-12
-    rate = 1 / (0.25 * float(np.linalg.norm(x.T @ (x @ v))) * 1.05 + penalty)
-    hold = np.full(x.shape[1], penalty, np.float32)
-    hold[-1] = 0
+        r = (x @ v[:-1] + v[-1]) * use
+        v = np.append(x.T @ r, r.sum())
+        top = float(np.linalg.norm(v)) + 1e-12
+        v /= top
+    rate = 1 / (0.27 * top + penalty)
+    hold = np.append(np.full(x.shape[1], penalty, np.float32), np.float32(0))
+    w = ahead = np.zeros(x.shape[1] + 1, np.float32)
     for t in range(steps):
-        new = ahead - rate * (x.T @ (sigmoid(x @ ahead) - y) + hold * ahead)
-        ahead = new + t / (t + 3) * (new - w)
+        r = (apply_linear(ahead, x) - y) * use
+        new = ahead - np.float32(rate) * (np.append(x.T @ r, r.sum()) + hold * ahead)
+        ahead = new + np.float32(t / (t + 3)) * (new - w)
         w = new
     return w
 
@@ -105,31 +111,34 @@ def apply_linear(w: np.ndarray, x: np.ndarray) -> np.ndarray:
     return sigmoid(x @ w[:-1] + w[-1])
 
 
-def fit_chain(hashes: list[np.ndarray], figures: np.ndarray, labels: np.ndarray, categories: tuple[str, ...]) -> Chain:
-    """Fit the chain on texts given as distinct word hashes, with one label column per category."""
-    texts = len(hashes)
-    owner = np.repeat(np.arange(texts), [len(h) for h in hashes])
-    every = np.concatenate(hashes) if texts else np.zeros(0, np.uint64)
-    vocabulary, index, df = np.unique(every, return_inverse=True, return_counts=True)
-    score = np.zeros(len(vocabulary))
+def choose_words(every: np.ndarray, owner: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The ``FEATURE_WORDS`` words whose presence departs most from any label's share."""
+    words_, index, df = np.unique(every, return_inverse=True, return_counts=True)
+    score = np.zeros(len(words_))
     for y in labels.T:
-        p = y.mean() if texts else 0.0
-        hits = np.bincount(index, weights=y[owner], minlength=len(vocabulary))
+        p = y.mean() if len(y) else 0.0
+        hits = np.bincount(index, weights=y[owner], minlength=len(words_))
         score = np.maximum(score, np.abs(hits - p * df) / np.sqrt(np.maximum(df * p * (1 - p), 1e-9) + 1))
     score[df < 3] = 0
     chosen = np.sort(np.argsort(-score, kind="stable")[:FEATURE_WORDS])
-    vocabulary = vocabulary[chosen[score[chosen] > 0]]
+    return words_[chosen[score[chosen] > 0]]
+
+
+def fit_chain(hashes: list[np.ndarray], figures: np.ndarray, labels: np.ndarray, categories: tuple[str, ...]) -> Chain:
+    """Fit the chain on texts given as distinct word hashes, with one label column per category."""
+    texts = len(hashes)
+    owner = np.repeat(np.arange(texts, dtype=np.int32), [len(h) for h in hashes])
+    every = np.concatenate(hashes) if texts else np.zeros(0, np.uint64)
+    vocabulary = choose_words(every, owner, labels)
     centre, scale = (figures.mean(0), figures.std(0) + 1e-6) if texts else (np.zeros(FIGURES), np.ones(FIGURES))
-    x = np.column_stack([design(vocabulary, every, owner, texts), (figures - centre) / scale]).astype(np.float32)
+    x = np.column_stack([design(vocabulary, every, owner, texts), ((figures - centre) / scale).astype(np.float32)])
     fold = np.arange(texts) % FOLDS
-    weights, apart = [], np.zeros(texts)
+    weights, apart = [], np.zeros(texts, np.float32)
     for y in labels.T:
         weights.append(fit_logistic(x, y))
         apart = np.zeros(texts, np.float32)
         for f in range(FOLDS):
-            rest = fold != f
-            if (~rest).any():
-                apart[~rest] = apply_linear(fit_logistic(x[rest], y[rest]), x[~rest])
+            apart[fold == f] = apply_linear(fit_logistic(x, y, fold != f), x)[fold == f]
         x = np.column_stack([x, apart])
     return Chain(categories, vocabulary, centre, scale, weights, best_threshold(apart, labels[:, -1]))
 
