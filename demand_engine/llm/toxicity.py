@@ -132,7 +132,7 @@ def fit_chain(hashes: list[np.ndarray], figures: np.ndarray, labels: np.ndarray,
     vocabulary = choose_words(every, owner, labels)
     centre, scale = (figures.mean(0), figures.std(0) + 1e-6) if texts else (np.zeros(FIGURES), np.ones(FIGURES))
     x = np.column_stack([design(vocabulary, every, owner, texts), ((figures - centre) / scale).astype(np.float32)])
-    fold = np.arange(texts) % FOLDS
+    fold = np.random.default_rng(0).permutation(texts) % FOLDS
     weights, apart = [], np.zeros(texts, np.float32)
     for y in labels.T:
         weights.append(fit_logistic(x, y))
