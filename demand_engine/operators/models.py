@@ -170,6 +170,8 @@ class RegressionSpec:
                 "log_target": self.log_target,
                 "estimator": self.estimator,
                 "params": self.params,
+                "bins": TREE_BINS,
+                "sampling": BOOSTED_SAMPLING,
             },
             sort_keys=True,
         )
@@ -220,6 +222,9 @@ def _estimator(spec: RegressionSpec, train: DataFrame):
             maxBins=TREE_BINS,
             seed=int(p.get("seed", 0)),
             maxMemoryInMB=1024,
+            # Else every step sends the whole forest so far to the executors.
+            cacheNodeIds=True,
+            checkpointInterval=10,
         )
     if spec.estimator == "boosted":
         return GBTRegressor(
@@ -402,10 +407,6 @@ def fit_logistic(train: DataFrame, features: list[str], label: str, C: float | N
     return LogisticWeights(features, [float(x) for x in m.coefficients.toArray()], float(m.intercept))
 
 
-# Distinct weighted rows up to which descent iterates on one compact in-memory table.
-LOCAL_DESCENT_ROWS = 200_000
-
-
 def _descent_step(block, theta, eps):
     """Loss sum, gradient sums and bias-gradient sum of one block of weighted rows."""
     import numpy as np
@@ -427,7 +428,6 @@ def fit_logistic_gd(
     max_iter: int = 1000,
     tol: float = 1e-6,
     eps: float = 1e-15,
-    local_rows: int = LOCAL_DESCENT_ROWS,
 ) -> LogisticWeights:
     """Full-batch gradient descent from zero, without a penalty.
 
@@ -437,10 +437,7 @@ def fit_logistic_gd(
     update past the last recorded loss.
 
     Identical rows are first grouped into (features, label, weight) by a Spark
-    aggregation. A step needs only the gradient sums over those weighted rows. When
-    the grouped table is small (at most ``local_rows`` rows, checked), it is fetched
-    once and every step runs on it in memory; otherwise each step is a distributed
-    reduction over cached NumPy blocks of the grouped rows.
+    aggregation; each step is then a reduction over cached NumPy blocks of those rows.
     """
     import numpy as np
 
@@ -448,27 +445,16 @@ def fit_logistic_gd(
     grouped = train.groupBy(
         *[F.col(c).cast("double").alias(c) for c in features], F.col(label).cast("double").alias("_y")
     ).agg(F.count(F.lit(1)).cast("double").alias("_n"))
-    cols = [*features, "_y", "_n"]
-    n_groups = grouped.count()
-    blocks_rdd = None
-    if n_groups <= local_rows:
-        table = np.array([tuple(r) for r in grouped.select(*cols).collect()], dtype=float).reshape(-1, d + 2)
-        block = (table[:, :d], table[:, d], table[:, d + 1])
-        n_rows = float(block[2].sum())
-
-        def sums(theta):
-            return _descent_step(block, theta, eps)
-    else:
-        def to_block(rows):
-            a = np.array([tuple(r) for r in rows], dtype=float).reshape(-1, d + 2)
-            if len(a):
-                yield (a[:, :d], a[:, d], a[:, d + 1])
-
-        blocks_rdd = grouped.select(*cols).rdd.mapPartitions(to_block).cache()
-        n_rows = float(blocks_rdd.map(lambda b: b[2].sum()).sum())
-
-        def sums(theta):
-            return blocks_rdd.map(lambda b, t=theta: _descent_step(b, t, eps)).treeReduce(lambda a, b: a + b)
+    def to_block(rows):
+        a = np.array([tuple(r) for r in rows], dtype=float).reshape(-1, d + 2)
+        if len(a):
+            yield (a[:, :d], a[:, d], a[:, d + 1])
+
+    blocks = grouped.select(*features, "_y", "_n").rdd.mapPartitions(to_block).cache()
+    n_rows = float(blocks.map(lambda b: b[2].sum()).sum())
+
+    def sums(theta):
+        return blocks.map(lambda b: _descent_step(b, theta, eps)).treeReduce(lambda a, b: a + b)
 
     try:
         theta = np.zeros(d + 1)
@@ -485,8 +471,7 @@ def fit_logistic_gd(
             features, [float(v) for v in theta[:d]], float(theta[d]), steps, float(losses[-1]) if losses else None, [float(v) for v in losses]
         )
     finally:
-        if blocks_rdd is not None:
-            blocks_rdd.unpersist()
+        blocks.unpersist()
 
 
 def predict_with_margin(df: DataFrame, z: Column, threshold: float = 0.5) -> DataFrame:

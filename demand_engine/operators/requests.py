@@ -25,7 +25,7 @@ from demand_engine.functions.columns import (
 VALID_CONDITIONS = ("clear", "clouds", "light_rain", "heavy_rain")
 
 # Date, 'T' or one blank, time, optional fraction, optional 'Z' or +hh:mm / -hh:mm.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 REQUEST_FEATURES = [
     "request_id",

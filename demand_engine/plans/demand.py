@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from demand_engine.operators import demand as D
 from demand_engine.operators import profile as P
 from demand_engine.operators import quality as Q
-from demand_engine.session import workspace
+from demand_engine.session import run_folder
 from demand_engine.sources import io
 from demand_engine.sources.tables import (
     read_table,
@@ -59,8 +59,8 @@ def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trip table: one row per (source, id) with a time; null times quarantined."""
     raw = trips(spark, data_dir)
     cols = ["source", "id", "datetime", "user_id", "location_id", "landed_at"]
-    io.write_table(D.quarantined_trips(raw).select(*cols), workspace(spark, "trips_quarantine"))
-    return io.write_table(D.distinct_trips(raw).select(*cols), workspace(spark, "trips_clean"), ["source"])
+    io.write_table(D.quarantined_trips(raw).select(*cols), run_folder(spark, "trips_quarantine"))
+    return io.write_table(D.distinct_trips(raw).select(*cols), run_folder(spark, "trips_clean"), ["source"])
 
 
 def trip_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,23 +69,23 @@ def trip_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly registered, direct and total trips, written and read back."""
-    return io.write_table(build_hourly(spark, data_dir), workspace(spark, "hourly_demand"))
+    return io.write_table(build_hourly(spark, data_dir), run_folder(spark, "hourly_demand"))
 
 
 def prepared_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15-column modelling table, written and read back."""
-    return io.write_table(build_prepared(spark, data_dir), workspace(spark, "prepared_dataset"))
+    return io.write_table(build_prepared(spark, data_dir), run_folder(spark, "prepared_dataset"))
 
 
 def prepared_dataset_first_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     table = D.prepare_first_layout(
         build_hourly(spark, data_dir), read_weather(spark, data_dir), read_table(spark, data_dir, "holidays")
     )
-    return io.write_table(table, workspace(spark, "prepared_dataset_first_layout"))
+    return io.write_table(table, run_folder(spark, "prepared_dataset_first_layout"))
 
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return io.write_table(build_features(spark, data_dir), workspace(spark, "engineered_features"))
+    return io.write_table(build_features(spark, data_dir), run_folder(spark, "engineered_features"))
 
 
 def station_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def station_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations written as a headed CSV folder and read back with inferred types."""
-    path = workspace(spark, "stations_csv")
+    path = run_folder(spark, "stations_csv")
     io.write_csv(read_table(spark, data_dir, "stations"), path)
     back = io.read_csv(spark, path, casts={"location_id": "bigint", "capacity": "int", "zone": "string", "name": "string"})
     return back.select("location_id", "name", "zone", "capacity", "opened_on")
@@ -129,7 +129,7 @@ def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared-table snapshots of two runs, read back by run id."""
-    path = workspace(spark, "prepared_snapshots")
+    path = run_folder(spark, "prepared_snapshots")
     raw = trips(spark, data_dir)
     cutoff = F.lit(LANDING_CUTOFF).cast("timestamp_ntz")
     runs = {

@@ -22,7 +22,7 @@ from demand_engine.operators import evaluate as E
 from demand_engine.operators import models as M
 from demand_engine.operators.splits import chronological_split as split_rows
 from demand_engine.plans.demand import build_features, build_prepared
-from demand_engine.session import workspace
+from demand_engine.session import run_folder, workspace
 from demand_engine.sources import io
 
 TARGET = "total_count"
@@ -43,7 +43,7 @@ def build_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialized_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split, written to the shared folder and read back (a lineage cut)."""
-    return io.write_table(build_split(spark, data_dir), workspace(spark, "demand_split"))
+    return io.write_table(build_split(spark, data_dir), run_folder(spark, "demand_split"))
 
 
 class DemandData:
@@ -60,7 +60,7 @@ class DemandData:
         else:
             features = D.engineer(build_prepared(spark, data_dir, hourly))
             table = split_rows(features, D.series_order(features), TRAIN_SHARE)
-            self.split = io.write_table(table, workspace(spark, "demand_split_refresh"))
+            self.split = io.write_table(table, run_folder(spark, "demand_split_refresh"))
         self._version: str | None = None
 
     @property
@@ -123,18 +123,26 @@ def model_path(spark: SparkSession, spec: M.RegressionSpec, version: str) -> str
     return workspace(spark, "models", spec.name, f"{spec.key()}-{data_key}")
 
 
+def predictions_path(path: str) -> str:
+    """Where the test rows lie with the predictions of the model at ``path``, made before it was saved."""
+    return f"{path}-before-saving"
+
+
 def fit_or_load(data: DemandData, spec: M.RegressionSpec, train: DataFrame | None = None,
                 version: str | None = None) -> tuple[PipelineModel, str]:
     """The model of ``spec`` on this data: loaded when stored, else fitted and stored."""
     version = version or data.version
     path = model_path(data.spark, spec, version)
-    try:
+    done = f"{path}-complete"
+    if io.read_if_written(data.spark, done, "rows long") is not None:
         return PipelineModel.load(path), path
-    except Exception:
-        pass
     train = train if train is not None else data.part("train")
     model = M.fit_regression(train, spec, TARGET)
+    before = M.predict(model, data.part("test")).select(*data.split.columns, F.col("prediction").alias("prediction_saved"))
+    io.write_table(before, predictions_path(path))
     io.save_model(model, path)
+    # Written last: a model whose saving was interrupted is fitted again.
+    data.spark.range(1).select(F.col("id").alias("rows")).write.mode("overwrite").parquet(done)
     return model, path
 
 
@@ -167,7 +175,7 @@ def _baseline_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares on calendar and weather inputs, no lags, raw condition labels."""
-    split = io.write_table(_baseline_split(spark, data_dir), workspace(spark, "baseline_split"))
+    split = io.write_table(_baseline_split(spark, data_dir), run_folder(spark, "baseline_split"))
     model = M.fit_regression(split.where(F.col("split") == "train"), M.baseline_spec(), TARGET)
     return E.regression_metrics(scored(model, split), TARGET, "prediction")
 
@@ -256,9 +264,8 @@ def runs_path(spark: SparkSession) -> str:
 
 
 def _existing_run(spark: SparkSession, version: str, spec: M.RegressionSpec):
-    try:
-        runs = spark.read.parquet(runs_path(spark))
-    except Exception:
+    runs = io.read_if_written(spark, runs_path(spark), RUN_SCHEMA)
+    if runs is None:
         return None
     return (
         runs.where((F.col("data_fingerprint") == version) & (F.col("params") == spec.describe()))
@@ -317,11 +324,9 @@ def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run table's records for the current data version (training it if new)."""
-    _, _, record = train_shipped(spark, data_dir)
-    return spark.read.parquet(runs_path(spark)).where(
-        F.col("data_fingerprint") == record["data_fingerprint"]
-    ).select(*[c.split(" ")[0] for c in RUN_SCHEMA.split(", ")])
+    """All training runs on record, after training the current data version if it is new."""
+    train_shipped(spark, data_dir)
+    return spark.read.schema(RUN_SCHEMA).parquet(runs_path(spark))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,16 +342,13 @@ def first_week_slice(spark: SparkSession, data_dir: str, rows: int = 168) -> Dat
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the shipped model, load it in a new session, and score the test rows with both.
+    """Predictions of the shipped model before it was saved, and after loading it in a new session.
 
-    Both predictions come from one pass over the test rows, so each output row pairs
-    the two models' predictions for the same input row.
+    The first were written with their input rows when the model was fitted; the loaded
+    model scores the same rows.
     """
-    data, model, _ = train_shipped(spark, data_dir)
-    path = workspace(spark, "model_roundtrip")
-    io.save_model(model, path)
-    reloaded = PipelineModel.read().session(spark.newSession()).load(path)
-    test = data.part("test")
-    saved = scored(model, test).withColumnRenamed("prediction", "prediction_saved")
-    both = scored(reloaded, saved).withColumnRenamed("prediction", "prediction_loaded")
+    _, _, record = train_shipped(spark, data_dir)
+    reloaded = PipelineModel.read().session(spark.newSession()).load(record["model_path"])
+    rows = spark.read.parquet(predictions_path(record["model_path"]))
+    both = scored(reloaded, rows).withColumnRenamed("prediction", "prediction_loaded")
     return both.select("datetime", TARGET, "prediction_saved", "prediction_loaded")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_engine.plans.demand import LANDING_CUTOFF, trips
-from demand_engine.session import workspace
+from demand_engine.session import run_folder
 from demand_engine.streaming.refresh import build_incremental, merge_trips
 
 
@@ -17,7 +17,7 @@ def incremental_hourly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     The merge is run twice; the second run finds every trip id already counted and
     leaves the table as it was.
     """
-    base = workspace(spark, "incremental_hourly")
+    base = run_folder(spark, "incremental_hourly")
     raw = trips(spark, data_dir)
     cutoff = F.lit(LANDING_CUTOFF).cast("timestamp_ntz")
     build_incremental(spark, raw.where(F.col("landed_at") < cutoff), base)

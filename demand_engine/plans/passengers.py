@@ -16,7 +16,7 @@ from demand_engine.operators import models as M
 from demand_engine.operators import profile as P
 from demand_engine.operators import quality as Q
 from demand_engine.operators.splits import seeded_split
-from demand_engine.session import workspace
+from demand_engine.session import run_folder, workspace
 from demand_engine.sources import io
 from demand_engine.sources.tables import read_table
 
@@ -106,7 +106,7 @@ def histogram_by_class(spark: SparkSession, data_dir: str, bins: int = 20) -> Da
 
 
 def passenger_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    return io.write_table(clean(passengers(spark, data_dir)), workspace(spark, "passengers_clean"))
+    return io.write_table(clean(passengers(spark, data_dir)), run_folder(spark, "passengers_clean"))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +125,9 @@ class PassengerFit:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        path = workspace(spark, "passenger_split")
+        path = run_folder(spark, "passenger_split")
         # The split is written once per job so every model and metric sees one split.
-        self.split = io.write_table(build_stratified(spark, data_dir), path).cache()
+        self.split = io.write_table(build_stratified(spark, data_dir), path)
         train = self.split.where(F.col("split") == "train")
         self.scaler = M.fit_scaler(train, FEATURES)
         self.scaled = self.split.withColumns(self.scaler.columns())

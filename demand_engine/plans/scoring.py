@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demand_engine.operators import requests as R
 from demand_engine.plans.forecasting import SHIPPED_MODEL_NAME, shipped_model
-from demand_engine.session import workspace
+from demand_engine.session import run_folder
 from demand_engine.sources import io
 from demand_engine.sources.tables import read_table
 
@@ -19,7 +19,7 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated requests; invalid ones are also written to a quarantine table."""
     checked = R.validate(requests(spark, data_dir))
-    io.write_table(checked.where(F.col("error").isNotNull()), workspace(spark, "requests_quarantine"))
+    io.write_table(checked.where(F.col("error").isNotNull()), run_folder(spark, "requests_quarantine"))
     return checked
 
 
@@ -31,5 +31,5 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every request with the shipped model (loaded once), write and read back."""
     model, record = shipped_model(spark, data_dir)
     out = R.score(requests(spark, data_dir), model, SHIPPED_MODEL_NAME, record["run_id"])
-    io.write_table(out.where(F.col("error").isNotNull()), workspace(spark, "scored_requests_quarantine"))
-    return io.write_table(out, workspace(spark, "scored_requests"))
+    io.write_table(out.where(F.col("error").isNotNull()), run_folder(spark, "scored_requests_quarantine"))
+    return io.write_table(out, run_folder(spark, "scored_requests"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,11 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), WORKSPACE_NAME, *parts])
 
 
+def run_folder(spark: SparkSession, *parts: str) -> str:
+    """A path that no other job run uses, so that overlapping runs keep apart."""
+    return workspace(spark, *parts, uuid.uuid4().hex)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a folder of tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -7,6 +7,7 @@ overwrite so a run replaces its own partition and nothing else.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there.
+
+    Every other failure to read is raised, so a stored table is never taken for missing.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append ``df`` to the Parquet table at ``path``; earlier rows stay."""
     df.write.mode("append").parquet(path)
@@ -96,7 +110,9 @@ def write_snapshot(df: DataFrame, path: str, run_id: str) -> None:
 
 def read_snapshot(spark: SparkSession, path: str, run_id: str | None = None) -> DataFrame:
     """Read one run's snapshot (a partition filter, pruned at the scan), or all runs."""
-    df = spark.read.parquet(path)
+    found = spark.read.parquet(path).schema
+    names = T.StructType([T.StructField(f.name, T.StringType() if f.name == "run_id" else f.dataType) for f in found])
+    df = spark.read.schema(names).parquet(path)
     return df.where(F.col("run_id") == run_id) if run_id is not None else df
 
 

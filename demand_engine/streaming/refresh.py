@@ -37,6 +37,8 @@ from demand_engine.operators.demand import count_by_source
 from demand_engine.sources import io
 from demand_engine.sources.tables import TRIPS
 
+COUNTS = "datetime timestamp_ntz, registered_count bigint, direct_count bigint, total_count bigint"
+TRIP_IDS = "source string, id bigint, datetime timestamp_ntz"
 HOURLY_COLUMNS = ["datetime", "registered_count", "direct_count", "total_count"]
 
 
@@ -48,13 +50,6 @@ def _trip_keys(trips: DataFrame) -> DataFrame:
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def hourly_from_counts(counts: DataFrame) -> DataFrame:
     """Sum stored per-batch hourly counts into the hourly table."""
     return (
@@ -69,11 +64,9 @@ def hourly_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
-    counts = _read_or_none(spark, f"{out_dir}/hourly_counts")
+    counts = io.read_if_written(spark, f"{out_dir}/hourly_counts", f"{COUNTS}, batch_id bigint")
     if counts is None:
-        return spark.createDataFrame(
-            [], "datetime timestamp_ntz, registered_count bigint, direct_count bigint, total_count bigint"
-        )
+        return spark.createDataFrame([], COUNTS)
     return hourly_from_counts(counts)
 
 
@@ -106,7 +99,7 @@ def refresh_hourly(
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         keys = _trip_keys(batch)
-        stored = _read_or_none(session, trips_path)
+        stored = io.read_if_written(session, trips_path, f"{TRIP_IDS}, batch_id bigint")
         if stored is not None:
             earlier = stored.where(F.col("batch_id") < batch_id).select("source", "id")
             keys = keys.join(earlier, ["source", "id"], "left_anti")
@@ -119,7 +112,7 @@ def refresh_hourly(
             .partitionBy("batch_id")
             .parquet(trips_path)
         )
-        added = session.read.parquet(trips_path).where(F.col("batch_id") == batch_id)
+        added = session.read.schema(f"{TRIP_IDS}, batch_id bigint").parquet(trips_path).where(F.col("batch_id") == batch_id)
         (
             count_by_source(added.drop("batch_id"))
             .withColumn("batch_id", F.lit(batch_id))
@@ -146,11 +139,12 @@ def refresh_hourly(
 
 
 def _latest(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
-    table = _read_or_none(spark, path)
+    table = io.read_if_written(spark, path, f"{COUNTS}, changed boolean, version int")
     if table is None:
         return None, -1
     last = table.agg(F.max("version")).first()[0]
-    return table.where(F.col("version") == last).drop("version"), int(last)
+    last = -1 if last is None else int(last)
+    return table.where(F.col("version") == last).drop("version"), last
 
 
 def build_incremental(spark: SparkSession, trips: DataFrame, base_dir: str) -> DataFrame:
@@ -159,7 +153,7 @@ def build_incremental(spark: SparkSession, trips: DataFrame, base_dir: str) -> D
     keys.withColumn("version", F.lit(0)).write.mode("overwrite").partitionBy("version").parquet(
         f"{base_dir}/trip_ids"
     )
-    ids = spark.read.parquet(f"{base_dir}/trip_ids")
+    ids = spark.read.schema(f"{TRIP_IDS}, version int").parquet(f"{base_dir}/trip_ids")
     hourly = count_by_source(ids.drop("version")).select(*HOURLY_COLUMNS).withColumn("changed", F.lit(False))
     hourly.withColumn("version", F.lit(0)).write.mode("overwrite").partitionBy("version").parquet(
         f"{base_dir}/hourly"
@@ -184,11 +178,11 @@ def merge_trips(spark: SparkSession, new_rows: DataFrame, base_dir: str) -> Data
         return build_incremental(spark, new_rows, base_dir)
     # Only ids of committed versions count: a merge interrupted before its hourly
     # version was written is redone from scratch, overwriting its own partitions.
-    ids = spark.read.parquet(f"{base_dir}/trip_ids").where(F.col("version") <= version).select("source", "id")
+    ids = spark.read.schema(f"{TRIP_IDS}, version int").parquet(f"{base_dir}/trip_ids").where(F.col("version") <= version).select("source", "id")
     fresh = _trip_keys(new_rows).join(ids, ["source", "id"], "left_anti")
     nxt = version + 1
     _write_version(fresh.withColumn("version", F.lit(nxt)), f"{base_dir}/trip_ids")
-    added = spark.read.parquet(f"{base_dir}/trip_ids").where(F.col("version") == nxt).drop("version")
+    added = spark.read.schema(f"{TRIP_IDS}, version int").parquet(f"{base_dir}/trip_ids").where(F.col("version") == nxt).drop("version")
     delta = count_by_source(added).select(
         "datetime",
         F.col("registered_count").alias("d_reg"),

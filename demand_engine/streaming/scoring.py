@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_engine.operators.requests import score
+from demand_engine.sources import io
 from demand_engine.sources.tables import REQUESTS
 
 SCORED_COLUMNS = ["request_id", "predicted_total_count", "model_name", "model_version", "error"]
@@ -42,11 +43,9 @@ def score_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         rows = batch
-        try:
-            earlier = session.read.parquet(out_dir).where(F.col("batch_id") < batch_id).select("request_id")
-            rows = rows.join(earlier, "request_id", "left_anti")
-        except Exception:
-            pass
+        stored = io.read_if_written(session, out_dir, "request_id bigint, batch_id bigint")
+        if stored is not None:
+            rows = rows.join(stored.where(F.col("batch_id") < batch_id).select("request_id"), "request_id", "left_anti")
         scored = score(rows, model, model_name, model_version).withColumn("batch_id", F.lit(batch_id)).checkpoint()
         (
             scored.write.mode("overwrite")

@@ -152,8 +152,22 @@ def test_first_descent_loss_is_ln2(spark):
     df = spark.createDataFrame([(0.5, 1), (-1.0, 0), (2.0, 1)], "x double, y int")
     fit = M.fit_logistic_gd(df, ["x"], "y", max_iter=3)
     assert fit.losses[0] == pytest.approx(math.log(2))
-    distributed = M.fit_logistic_gd(df, ["x"], "y", max_iter=3, local_rows=0)
-    assert distributed.weights == pytest.approx(fit.weights) and distributed.bias == pytest.approx(fit.bias)
+
+
+def test_descent_equals_numpy(spark):
+    rng = np.random.default_rng(1)
+    x = rng.integers(-3, 4, (200, 2)).astype(float)
+    y = (x[:, 0] + rng.normal(size=200) > 0).astype(float)
+    fit = M.fit_logistic_gd(spark.createDataFrame([(*a, b) for a, b in zip(x.tolist(), y.tolist())], "a double, b double, y double"), ["a", "b"], "y", max_iter=40)
+    w, bias, losses = np.zeros(2), 0.0, []
+    for step in range(40):
+        p = 1 / (1 + np.exp(-(x @ w + bias)))
+        losses.append(-np.mean(y * np.log(p) + (1 - y) * np.log(1 - p)))
+        w, bias = w - 0.1 * x.T @ (p - y) / len(y), bias - 0.1 * np.mean(p - y)
+        if step and abs(losses[-1] - losses[-2]) < 1e-6:
+            break
+    assert fit.steps == len(losses) and fit.losses == pytest.approx(losses)
+    assert fit.weights == pytest.approx(w.tolist()) and fit.bias == pytest.approx(bias)
 
 
 def test_stable_sigmoid(spark):
