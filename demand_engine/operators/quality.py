@@ -35,6 +35,14 @@ def expected_hours(
     )
 
 
+def in_period(df: DataFrame, start: dt.datetime, end: dt.datetime, ts: str = "datetime") -> DataFrame:
+    """Rows whose wall-clock ``ts`` lies from ``start`` (included) to ``end`` (excluded).
+
+    Plain comparisons with constants, so the filter reaches the table scan.
+    """
+    return df.where((F.col(ts) >= _ntz(start)) & (F.col(ts) < _ntz(end)))
+
+
 def trip_quality(trips: DataFrame, start=SPAN_START, end=SPAN_END, late_hours: int = 24) -> DataFrame:
     """Per source: rows, distinct ids, repeats, nulls, out-of-span and late rows."""
     ts = F.col("datetime")
@@ -280,3 +288,128 @@ def domain_profile(df: DataFrame, cols: list[str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def series_coverage(
+    series: DataFrame, members: DataFrame, key: str, start: dt.datetime = SPAN_START, end: dt.datetime = SPAN_END
+) -> DataFrame:
+    """Coverage and gaps of many hourly series over the hours from ``start`` to ``end``.
+
+    ``series`` holds distinct (key, datetime) hours; every ``key`` in it or in ``members``
+    gets a row. A gap is a run of missing hours, also at either end of the span. Each
+    window partition is one series, bounded by the hours of the span.
+    """
+    expected = int((end - start).total_seconds() // 3600)
+    before = _ntz(start - dt.timedelta(hours=1))
+    inside = (F.col("datetime") >= _ntz(start)) & (F.col("datetime") < _ntz(end))
+    order = Window.partitionBy(key, "inside").orderBy("datetime")
+    hours = series.withColumn("inside", inside).withColumn(
+        "gap", F.when(F.col("inside"), hours_between(F.coalesce(F.lag("datetime").over(order), before), F.col("datetime")) - 1)
+    )
+    found = hours.groupBy(key).agg(
+        F.count_if("inside").alias("actual"),
+        F.count_if(F.col("gap") > 0).alias("gaps"),
+        F.max("gap").alias("longest_gap"),
+        F.min(F.when(F.col("inside"), F.col("datetime"))).alias("first_hour"),
+        F.max(F.when(F.col("inside"), F.col("datetime"))).alias("last_hour"),
+        F.count_if(~F.col("inside")).alias("out_of_range"),
+    )
+    tail = hours_between(F.coalesce(F.col("last_hour"), before), _ntz(end)) - 1
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long")
+    return (
+        members.select(key).distinct().join(found, key, "full")
+        .select(
+            key,
+            F.lit(expected).cast("long").alias("expected"),
+            count("actual").alias("actual"),
+            (F.lit(expected) - count("actual")).alias("missing"),
+            (count("gaps") + (tail > 0).cast("long")).alias("gaps"),
+            F.greatest(count("longest_gap"), tail.cast("long")).alias("longest_gap"),
+            "first_hour",
+            "last_hour",
+            count("out_of_range").alias("out_of_range"),
+        )
+        .withColumn("ok", F.col("missing") == 0)
+    )
+
+
+def measure_quality(df: DataFrame, ranges: dict[str, tuple[float | None, float | None]], ts: str = "datetime") -> DataFrame:
+    """Per month and measure: rows, nulls, NaNs and values outside the measure's range.
+
+    ``ranges`` maps each measure to its least and greatest possible value, None for no
+    limit. Rows without a time form a month of their own, null.
+    """
+    totals = [F.count(F.lit(1)).alias("rows")]
+    for name, (least, most) in ranges.items():
+        value = F.col(name)
+        low = value < least if least is not None else F.lit(False)
+        high = value > most if most is not None else F.lit(False)
+        totals.append(
+            F.struct(
+                F.lit(name).alias("measure"),
+                F.count_if(value.isNull()).alias("nulls"),
+                F.count_if(F.isnan(value)).alias("nans"),
+                F.count_if(~F.isnan(value) & (low | high)).alias("out_of_range"),
+            ).alias(name)
+        )
+    months = df.groupBy(F.trunc(F.to_date(ts), "month").alias("month")).agg(*totals)
+    return months.select("month", "rows", F.inline(F.array(*ranges))).select(
+        "month", "measure", "rows", "nulls", "nans", "out_of_range"
+    )
+
+
+def calendar_faults(days: DataFrame, start: dt.datetime = SPAN_START, end: dt.datetime = SPAN_END) -> DataFrame:
+    """Holiday rows without a name, with a date that another row has too, or outside the span."""
+    same_date = Window.partitionBy("date")
+    return days.select(
+        "id",
+        "date",
+        "holiday",
+        (~F.coalesce(F.col("holiday").rlike(r"(?U)\S"), F.lit(False))).alias("missing_name"),
+        (F.col("date").isNotNull() & (F.count(F.lit(1)).over(same_date) > 1)).alias("repeated_date"),
+        F.coalesce((F.col("date") < F.lit(start.date())) | (F.col("date") >= F.lit(end.date())), F.lit(False)).alias(
+            "outside_span"
+        ),
+    ).where("missing_name OR repeated_date OR outside_span")
+
+
+def trips_before_opening(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station: its trips, and those dated before its opening day (null where that is unknown).
+
+    Trips are counted per station and day before they meet the stations, so a busy
+    station costs one row a day.
+    """
+    days = (
+        trips.where(F.col("datetime").isNotNull() & F.col("location_id").isNotNull())
+        .select("source", "id", "location_id", F.to_date("datetime").alias("day"))
+        .distinct()
+        .groupBy("location_id", "day")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    early = F.coalesce(F.sum(F.when(F.col("day") < F.col("opened_on"), F.col("n"))), F.lit(0))
+    return (
+        stations.select("location_id", "opened_on")
+        .join(days, "location_id", "left")
+        .groupBy("location_id", "opened_on")
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("trips"),
+            F.when(F.col("opened_on").isNotNull(), early).alias("trips_before_opening"),
+        )
+    )
+
+
+def repeated_under_new_ids(trips: DataFrame) -> DataFrame:
+    """Trips of one source with equal time, rider and station but different ids, one row per burst."""
+    same = ["source", "datetime", "user_id", "location_id"]
+    return (
+        trips.dropna("any", subset=same)
+        .groupBy(*same, "id")
+        .agg(F.max("landed_at").alias("landed_at"))
+        .groupBy(*same)
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.min("id").alias("first_id"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+        .where(F.col("trips") > 1)
+    )

@@ -76,11 +76,15 @@ REQUESTS = T.StructType(
     ]
 )
 
+READINGS = T.StructType([f for f in WEATHER if f.name != "conditions"])
+
 SCHEMAS: dict[str, T.StructType] = {
     "registered_rentals": TRIPS,
     "direct_rentals": TRIPS,
     "weather_hours": WEATHER,
+    "weather_readings": READINGS,
     "holidays": HOLIDAYS,
+    "holiday_notices": HOLIDAYS,
     "stations": STATIONS,
     "passengers": PASSENGERS,
     "demand_requests": REQUESTS,
