@@ -9,8 +9,7 @@
 * Linear models use MLlib's normal-equation solver; trees use MLlib's random forest
   and gradient-boosted trees.
 * Full-batch logistic gradient descent groups identical rows into weighted rows with
-  a Spark aggregation, then iterates on the weighted rows (in memory when their
-  count is small and checked, else as one distributed reduction per step).
+  a Spark aggregation, then reduces the weighted rows once per step.
 """
 
 from __future__ import annotations
@@ -486,7 +485,19 @@ def predict_logistic(df: DataFrame, weights: LogisticWeights, threshold: float =
     return predict_with_margin(df, weights.margin(), threshold)
 
 
-def weights_frame(spark: SparkSession, weights: LogisticWeights) -> DataFrame:
-    rows = [(c, float(w)) for c, w in zip(weights.features, weights.weights)]
-    rows.append(("bias", float(weights.bias)))
-    return spark.createDataFrame(rows, "feature string, weight double")
+LOGISTIC_MODEL = "position int, feature string, mean double, std double, weight double"
+
+
+def save_logistic(spark: SparkSession, scaler: ScalerParams, weights: LogisticWeights, path: str) -> None:
+    """Save scaler and weights together as one small table, replacing the previous one; the bias comes last."""
+    rows = [(i, *row) for i, row in enumerate(zip(weights.features, scaler.mean, scaler.std, weights.weights))]
+    rows.append((len(rows), None, None, None, weights.bias))
+    spark.createDataFrame(rows, LOGISTIC_MODEL).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def load_logistic(spark: SparkSession, path: str) -> tuple[ScalerParams, LogisticWeights]:
+    """The scaler and weights saved at ``path``."""
+    *inputs, bias = spark.read.schema(LOGISTIC_MODEL).parquet(path).orderBy("position").collect()
+    names = [r["feature"] for r in inputs]
+    scaler = ScalerParams(names, [r["mean"] for r in inputs], [r["std"] for r in inputs])
+    return scaler, LogisticWeights(names, [r["weight"] for r in inputs], bias["weight"])

@@ -16,7 +16,7 @@ from demand_engine.operators import models as M
 from demand_engine.operators import profile as P
 from demand_engine.operators import quality as Q
 from demand_engine.operators.splits import seeded_split
-from demand_engine.session import run_folder, workspace
+from demand_engine.session import run_folder
 from demand_engine.sources import io
 from demand_engine.sources.tables import read_table
 
@@ -155,8 +155,7 @@ def passenger_logistic_regression(spark: SparkSession, data_dir: str) -> DataFra
     """Regularized logistic model (C = 1) on standardized features; test metrics."""
     fit = PassengerFit(spark, data_dir)
     weights = fit.library(C=1.0)
-    io.write_table(fit.scaler.to_frame(spark), workspace(spark, "passenger_model", "scaler"))
-    io.write_table(M.weights_frame(spark, weights), workspace(spark, "passenger_model", "weights"))
+    M.save_logistic(spark, fit.scaler, weights, run_folder(spark, "passenger_model"))
     scored = fit.scored_test(weights).cache()
     metrics = E.classification_metrics(scored, LABEL, "predicted")
     auc = E.roc_auc(scored, LABEL, "probability").select("auc")
@@ -193,6 +192,34 @@ def compare_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of the gradient-descent and the library model, side by side."""
+    fit = PassengerFit(spark, data_dir)
+    found = []
+    for weights in (fit.gradient_descent(), fit.library(C=1.0)):
+        scored = io.write_table(fit.scored_test(weights), run_folder(spark, "passenger_scores"))
+        metrics = E.classification_metrics(scored, LABEL, "predicted").first().asDict()
+        found.append({**metrics, "roc_auc": E.roc_auc(scored, LABEL, "probability").first()["auc"]})
+    descent, library = found
+    return spark.createDataFrame(
+        [(name, descent[name], library[name]) for name in descent], "metric string, gd_value double, library_value double"
+    ).withColumn("difference", F.col("gd_value") - F.col("library_value"))
+
+
+def passenger_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival probabilities of the test rows before the model was saved, and after loading it in a new session."""
+    fit = PassengerFit(spark, data_dir)
+    weights = fit.library(C=1.0)
+    before = fit.scored_test(weights).select(*CLEAN_COLUMNS, F.col("probability").alias("probability_saved"))
+    rows = io.write_table(before, run_folder(spark, "passenger_scores"))
+    path = run_folder(spark, "passenger_model")
+    M.save_logistic(spark, fit.scaler, weights, path)
+    scaler, loaded = M.load_logistic(spark.newSession(), path)
+    return M.predict_with_margin(rows, loaded.margin_from(scaler)).select(
+        *CLEAN_COLUMNS, "probability_saved", F.col("probability").alias("probability_loaded")
+    )
+
+
 def predict_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = PassengerFit(spark, data_dir)
     return fit.scored_test(fit.gradient_descent())

@@ -27,6 +27,7 @@ no-op on the contents.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 
 from demand_engine.functions.columns import floor_hour
 from demand_engine.operators.demand import count_by_source
+from demand_engine.operators.quality import in_period
 from demand_engine.sources import io
 from demand_engine.sources.tables import TRIPS
 
@@ -196,3 +198,34 @@ def merge_trips(spark: SparkSession, new_rows: DataFrame, base_dir: str) -> Data
     ).withColumn("total_count", F.col("registered_count") + F.col("direct_count"))
     _write_version(merged.select(*HOURLY_COLUMNS, "changed").withColumn("version", F.lit(nxt)), f"{base_dir}/hourly")
     return _latest(spark, f"{base_dir}/hourly")[0]
+
+
+def recount_period(spark: SparkSession, trips: DataFrame, base_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Rebuild the stored hours from ``start`` (included) to ``end`` (excluded) from ``trips``.
+
+    Both ends are whole hours. Hours outside the period stay as they are, so a late trip
+    there stays uncounted until it is merged. The ids counted now are stored, and no later
+    merge counts them again. The result is the next version; running it again gives an
+    equal one. A table never built before is built from the period alone.
+    """
+    if any((t.minute, t.second, t.microsecond) != (0, 0, 0) for t in (start, end)):
+        raise ValueError("a period starts and ends on a whole hour")
+    current, version = _latest(spark, f"{base_dir}/hourly")
+    period = in_period(trips, start, end)
+    if current is None:
+        return build_incremental(spark, period, base_dir)
+    keys = _trip_keys(period)
+    ids = spark.read.schema(f"{TRIP_IDS}, version int").parquet(f"{base_dir}/trip_ids").where(F.col("version") <= version)
+    nxt = version + 1
+    fresh = keys.join(ids.select("source", "id"), ["source", "id"], "left_anti")
+    _write_version(fresh.withColumn("version", F.lit(nxt)), f"{base_dir}/trip_ids")
+    stored_hours = in_period(current, start, end).select("datetime", F.col("total_count").alias("_before"), "changed")
+    recounted = (
+        count_by_source(keys)
+        .join(stored_hours, "datetime", "left")
+        .withColumn("changed", F.coalesce("changed", F.lit(False)) | ~F.col("total_count").eqNullSafe(F.col("_before")))
+        .select(*HOURLY_COLUMNS, "changed")
+    )
+    outside = current.join(stored_hours.select("datetime"), "datetime", "left_anti").select(*HOURLY_COLUMNS, "changed")
+    _write_version(outside.unionByName(recounted).withColumn("version", F.lit(nxt)), f"{base_dir}/hourly")
+    return _latest(spark, f"{base_dir}/hourly")[0]
