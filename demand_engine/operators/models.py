@@ -298,8 +298,10 @@ def fit_regression(train: DataFrame, spec: RegressionSpec, target: str = "total_
         stages.append(
             SQLTransformer(statement="SELECT *, expm1(prediction) AS prediction_raw FROM __THIS__")
         )
-    model = Pipeline(stages=stages).fit(labelled)
-    return model
+    if spec.estimator == "random_forest":
+        # The split is one small file: without this, one task would grow all trees.
+        labelled = labelled.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+    return Pipeline(stages=stages).fit(labelled)
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -485,6 +487,7 @@ def predict_logistic(df: DataFrame, weights: LogisticWeights, threshold: float =
     return predict_with_margin(df, weights.margin(), threshold)
 
 
+DESCENT_MODEL = "features array<string>, weights array<double>, bias double, steps int, final_loss double"
 LOGISTIC_MODEL = "position int, feature string, mean double, std double, weight double"
 
 

@@ -132,12 +132,13 @@ _PLACEHOLDER_TIME = "2000-01-01 00:00:00"
 
 
 def score(
-    requests: DataFrame, model: PipelineModel, model_name: str, model_version: str
+    requests: DataFrame, model: PipelineModel, model_name: str, model_version: str, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Validate, featurize and score requests: a rounded non-negative count or an error.
 
     Valid requests get ``max(0, round(prediction))`` (halves to even); invalid ones
-    keep their error and a null prediction. One pass over the requests, so it works
+    keep their error and a null prediction. ``keep`` adds validated columns of the request
+    (``ts``, ``lag_1h``, ``lag_168h``). One pass over the requests, so it works
     the same on a batch or a streaming DataFrame.
     """
     from demand_engine.operators.models import predict
@@ -151,11 +152,12 @@ def score(
             "conditions": F.coalesce(F.col("conditions"), F.lit("")),
         }
     )
-    scored = predict(model, _inputs(safe).select(*REQUEST_FEATURES, "error"))
+    scored = predict(model, _inputs(safe).select(*REQUEST_FEATURES, "ts", "error"))
     return scored.select(
         "request_id",
         F.when(F.col("error").isNull(), to_count("prediction")).alias("predicted_total_count"),
         F.lit(model_name).alias("model_name"),
         F.lit(model_version).alias("model_version"),
         "error",
+        *keep,
     )

@@ -10,6 +10,7 @@ every job that needs it loads it.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,13 +18,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demand_engine.functions.columns import hour_cos, hour_sin, is_peak_hour
 from demand_engine.operators import demand as D
 from demand_engine.operators import evaluate as E
 from demand_engine.operators import models as M
 from demand_engine.operators.splits import chronological_split as split_rows
-from demand_engine.plans.demand import build_features, build_prepared
+from demand_engine.operators.forecasts import fit_series_models
+from demand_engine.operators.quality import in_period
+from demand_engine.plans.demand import build_features, build_prepared, station_lag_features
 from demand_engine.session import run_folder, workspace
 from demand_engine.sources import io
+from demand_engine.sources.tables import read_table
 
 TARGET = "total_count"
 TRAIN_SHARE = 0.8
@@ -195,6 +200,57 @@ def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.coefficients(spark, fit_or_load(data, M.ridge_spec())[0])
 
 
+def monthly_backtest(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Test errors of monthly retraining: each month is forecast by a ridge model of all earlier hours."""
+    features = io.write_table(build_features(spark, data_dir), run_folder(spark, "backtest_features"))
+    starts = [dt.datetime(year + m // 12, m % 12 + 1, 1) for m in range(13)]
+
+    def month(first: dt.datetime, end: dt.datetime) -> tuple | None:
+        train, test = in_period(features, dt.datetime.min, first), in_period(features, first, end)
+        trained = train.count()
+        if not trained or test.isEmpty():
+            return None
+        rows = scored(M.fit_regression(train, M.ridge_spec(), TARGET), test).withColumn("month", F.lit(first.date()))
+        model = E.regression_metrics(rows, TARGET, "prediction", "month").first()
+        naive = E.regression_metrics(rows, TARGET, "lag_168h", "month").first()
+        return first.date(), trained, model["rows"], model["rmse"], model["mae"], naive["rmse"]
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        found = list(pool.map(month, starts[:-1], starts[1:]))
+    return spark.createDataFrame(
+        [row for row in found if row],
+        "month date, train_rows bigint, test_rows bigint, rmse double, mae double, naive_rmse double",
+    )
+
+
+def station_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ridge model per start station: its test errors beside those of last week's count.
+
+    The table is written with every station's weights, intercept and scaling.
+    """
+    holidays = read_table(spark, data_dir, "holidays").where(F.col("holiday").isNotNull())
+    holiday_dates = holidays.select(F.col("date").alias("_date"), F.lit(1).alias("is_holiday")).distinct()
+    rows = (
+        station_lag_features(spark, data_dir)
+        .where(F.col("lag_168h").isNotNull())
+        .transform(D.with_calendar)
+        .join(holiday_dates, F.to_date("datetime") == F.col("_date"), "left")
+        .withColumns(
+            {
+                "is_weekend": F.col("is_weekend").cast("int"),
+                "is_holiday": F.coalesce("is_holiday", F.lit(0)),
+                "hour_sin": hour_sin("hour"),
+                "hour_cos": hour_cos("hour"),
+                "is_peak_hour": is_peak_hour("hour", "is_weekend"),
+            }
+        )
+    )
+    models = fit_series_models(rows, "location_id", M.DEMAND_NUMERIC, TARGET, "lag_168h", TRAIN_SHARE)
+    return io.write_table(models, run_folder(spark, "station_models")).select(
+        "location_id", "train_rows", "test_rows", "rmse", "mae", "naive_rmse"
+    )
+
+
 # --------------------------------------------------------------------------- trees
 
 

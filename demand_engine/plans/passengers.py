@@ -7,6 +7,8 @@ full-batch gradient descent) and evaluate them.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from demand_engine.operators import models as M
 from demand_engine.operators import profile as P
 from demand_engine.operators import quality as Q
 from demand_engine.operators.splits import seeded_split
-from demand_engine.session import run_folder
+from demand_engine.session import run_folder, workspace
 from demand_engine.sources import io
 from demand_engine.sources.tables import read_table
 
@@ -137,8 +139,19 @@ class PassengerFit:
         return self.scaled.where(F.col("split") == name)
 
     def gradient_descent(self) -> M.LogisticWeights:
+        """Weights by gradient descent, fitted once per version of the training rows and stored."""
         if self._gd is None:
-            self._gd = M.fit_logistic_gd(self.part("train"), FEATURES, LABEL)
+            version = io.fingerprint_value(self.split.where(F.col("split") == "train"))
+            path = workspace(self.spark, "models", "survival_descent", hashlib.sha256(version.encode()).hexdigest()[:16])
+            stored = io.read_if_written(self.spark, path, M.DESCENT_MODEL)
+            # A save that was interrupted left no row.
+            row = stored.first() if stored is not None else None
+            if row is None:
+                self._gd = M.fit_logistic_gd(self.part("train"), FEATURES, LABEL)
+                row = [(self._gd.features, self._gd.weights, self._gd.bias, self._gd.steps, self._gd.final_loss)]
+                self.spark.createDataFrame(row, M.DESCENT_MODEL).coalesce(1).write.mode("overwrite").parquet(path)
+            else:
+                self._gd = M.LogisticWeights(**row.asDict())
         return self._gd
 
     def library(self, C: float | None = 1.0) -> M.LogisticWeights:

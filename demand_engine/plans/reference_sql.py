@@ -489,3 +489,100 @@ REFERENCE_SQL: dict[str, str] = {
     "incremental_hourly_merge": INCREMENTAL_HOURLY_MERGE_SQL,
     "snapshot_outputs": SNAPSHOT_OUTPUTS_SQL,
 }
+
+_STATION_HOURS = """
+station_hours AS (
+  SELECT DISTINCT location_id, date_trunc('hour', datetime) AS hour
+  FROM (SELECT * FROM registered_rentals UNION ALL SELECT * FROM direct_rentals)
+  WHERE datetime IS NOT NULL AND location_id IS NOT NULL
+)"""
+
+REFERENCE_SQL["station_coverage_summary"] = f"""
+WITH {_STATION_HOURS},
+members AS (SELECT location_id FROM stations UNION SELECT location_id FROM station_hours),
+spine AS (SELECT unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2024-12-31 23:00', INTERVAL 1 HOUR)) AS hour),
+absent AS (
+  SELECT m.location_id, s.hour FROM members m CROSS JOIN spine s
+  ANTI JOIN station_hours h ON h.location_id = m.location_id AND h.hour = s.hour
+),
+runs AS (
+  SELECT location_id, count(*) AS n FROM (
+    SELECT location_id, epoch(hour) / 3600 - row_number() OVER (PARTITION BY location_id ORDER BY hour) AS run FROM absent
+  ) GROUP BY location_id, run
+),
+gaps AS (SELECT location_id, count(*) AS gaps, max(n) AS longest, sum(n) AS missing FROM runs GROUP BY location_id),
+seen AS (
+  SELECT location_id, min(hour) FILTER (WHERE ok) AS first_hour, max(hour) FILTER (WHERE ok) AS last_hour,
+         count(*) FILTER (WHERE NOT ok) AS out_of_range
+  FROM (SELECT *, hour >= '2023-01-01' AND hour < '2025-01-01' AS ok FROM station_hours) GROUP BY location_id
+)
+SELECT m.location_id, 17544 AS expected, 17544 - coalesce(missing, 0) AS actual, coalesce(missing, 0) AS missing,
+       coalesce(gaps, 0) AS gaps, coalesce(longest, 0) AS longest_gap, first_hour, last_hour,
+       coalesce(out_of_range, 0) AS out_of_range, coalesce(missing, 0) = 0 AS ok
+FROM members m LEFT JOIN gaps USING (location_id) LEFT JOIN seen USING (location_id)
+"""
+
+REFERENCE_SQL["weather_quality_summary"] = """
+WITH rows AS (
+  SELECT 'hours' AS source, datetime, temperature_c, perceived_temperature_c, humidity, windspeed_kmh FROM weather_hours
+  UNION ALL
+  SELECT 'readings', datetime, temperature_c, perceived_temperature_c, humidity, windspeed_kmh FROM weather_readings
+),
+measures AS (
+  SELECT source, datetime, 'temperature_c' AS measure, temperature_c AS v, false AS bad FROM rows
+  UNION ALL SELECT source, datetime, 'perceived_temperature_c', perceived_temperature_c, false FROM rows
+  UNION ALL SELECT source, datetime, 'humidity', humidity, humidity NOT BETWEEN 0 AND 100 FROM rows
+  UNION ALL SELECT source, datetime, 'windspeed_kmh', windspeed_kmh, windspeed_kmh < 0 FROM rows
+)
+SELECT source, CAST(date_trunc('month', datetime) AS DATE) AS month, measure, count(*) AS rows,
+       count(*) FILTER (WHERE v IS NULL) AS nulls, count(*) FILTER (WHERE isnan(v)) AS nans,
+       count(*) FILTER (WHERE bad AND NOT isnan(v)) AS out_of_range
+FROM measures GROUP BY ALL
+"""
+
+REFERENCE_SQL["holiday_calendar_check"] = """
+WITH rows AS (
+  SELECT 'holidays' AS source, * FROM holidays UNION ALL SELECT 'holiday_notices', * FROM holiday_notices
+),
+flags AS (
+  SELECT source, id, date, holiday, NOT regexp_matches(coalesce(holiday, ''), '[^\\s]') AS missing_name,
+         count(*) OVER (PARTITION BY source, date) > 1 AS repeated_date,
+         date < '2023-01-01' OR date > '2024-12-31' AS outside_span
+  FROM rows
+)
+SELECT * FROM flags WHERE missing_name OR repeated_date OR outside_span
+"""
+
+_LOGS = """
+logs AS (
+  SELECT 'registered' AS source, * FROM registered_rentals WHERE datetime IS NOT NULL
+  UNION SELECT 'direct', * FROM direct_rentals WHERE datetime IS NOT NULL
+)"""
+
+REFERENCE_SQL["station_opening_audit"] = f"""
+WITH {_LOGS}
+SELECT s.location_id, s.opened_on, count(t.id) AS trips,
+       CASE WHEN s.opened_on IS NOT NULL THEN count(t.id) FILTER (WHERE CAST(t.datetime AS DATE) < s.opened_on) END
+         AS trips_before_opening
+FROM stations s LEFT JOIN logs t USING (location_id) GROUP BY s.location_id, s.opened_on
+"""
+
+REFERENCE_SQL["copied_trip_bursts"] = f"""
+WITH {_LOGS}
+SELECT source, datetime, user_id, location_id, count(DISTINCT id) AS trips, min(id) AS first_id, max(landed_at) AS last_landed_at
+FROM logs WHERE user_id IS NOT NULL AND location_id IS NOT NULL
+GROUP BY source, datetime, user_id, location_id HAVING count(DISTINCT id) > 1
+"""
+
+REFERENCE_SQL["backfill_period"] = """
+WITH trips AS (
+  SELECT 'registered' AS source, * FROM registered_rentals UNION ALL SELECT 'direct', * FROM direct_rentals
+),
+counted AS (
+  SELECT DISTINCT source, id, date_trunc('hour', datetime) AS hour FROM trips
+  WHERE datetime IS NOT NULL AND (landed_at < '2024-07-01' OR datetime >= '2024-06-01' AND datetime < '2024-07-01')
+)
+SELECT hour AS datetime, count(*) FILTER (WHERE source = 'registered') AS registered_count,
+       count(*) FILTER (WHERE source = 'direct') AS direct_count, count(*) AS total_count
+FROM counted GROUP BY hour
+"""

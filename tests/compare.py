@@ -16,6 +16,8 @@ TABLES = [
     "stations",
     "passengers",
     "demand_requests",
+    "weather_readings",
+    "holiday_notices",
 ]
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from compare import as_bag, duck, duck_rows, spark_rows
-from demand_engine.plans import demand, forecasting, incremental, passengers, scoring
+from demand_engine.plans import audits, demand, forecasting, incremental, passengers, scoring
 from demand_engine.plans.reference_sql import REFERENCE_SQL
 
-MODULES = [demand, forecasting, passengers, scoring, incremental]
+MODULES = [audits, demand, forecasting, passengers, scoring, incremental]
 
 
 def job(name):
