@@ -27,20 +27,22 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def payload_owners(pages: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
-    """(page_id, original) of every page whose payload an earlier page id already has."""
-    headers = pages.select(
-        "page_id", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"), F.octet_length(F.coalesce("html", F.lit(""))).alias("size")
-    ).where(F.col("size") >= least_bytes)
+    """(page_id, digest, original) of every page whose payload an earlier page id already has."""
+    html = F.coalesce("html", F.lit(""))
+    headers = pages.select("page_id", F.sha2(html, 256).alias("digest"), F.octet_length(html).alias("size")).where(F.col("size") >= least_bytes)
     firsts = headers.groupBy("digest").agg(F.min("page_id").alias("original"), F.count(F.lit(1)).alias("pages"))
-    return headers.join(firsts.where("pages > 1").drop("pages"), "digest").where("page_id <> original").select("page_id", "original")
+    copies = headers.join(firsts.where("pages > 1").drop("pages"), "digest").where("page_id <> original")
+    return copies.select("page_id", "digest", "original").distinct()
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) as gzipped WARC files in ``path``.
 
     A null html is an empty payload; a null url is left out. Line ends in a url are percent-coded.
+    Rows without a page_id are left out, as nothing could name their records; rows that repeat
+    one get a record each.
     """
-    owners = payload_owners(pages, least_bytes).select(F.col("page_id").alias("_page"), "original")
+    owners = payload_owners(pages, least_bytes).select(F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), "original")
     html = F.coalesce(F.col("html"), F.lit(""))
     revisit = F.col("original").isNotNull()
     url = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
@@ -67,7 +69,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES)
         block,
     )
     rows = pages.select("page_id", "url", "html").where("page_id is not null")
-    rows.join(owners, F.col("page_id") == F.col("_page"), "left").select(record.alias("value")).write.option(
+    same = (F.col("page_id") == F.col("_page")) & (F.sha2(html, 256) == F.col("_digest"))
+    rows.join(owners, same, "left").select(record.alias("value")).write.option(
         "lineSep", LINE + LINE
     ).option("compression", "gzip").text(path)
 
@@ -122,9 +125,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def resolve_revisits(found: DataFrame) -> DataFrame:
     """Records with the payload length of the response that a revisit refers to."""
-    originals = found.where("record_type = 'response'").select(F.col("page_id").alias("_original"), F.col("payload_bytes").alias("_bytes"))
-    joined = found.join(originals, F.col("refers_to") == F.col("_original"), "left")
-    return joined.withColumn("payload_bytes", F.coalesce("payload_bytes", "_bytes")).drop("_original", "_bytes")
+    originals = found.where("record_type = 'response'").select(
+        F.col("page_id").alias("_original"), F.col("payload_digest").alias("_digest"), F.col("payload_bytes").alias("_bytes")
+    )
+    same = (F.col("refers_to") == F.col("_original")) & (F.col("payload_digest") == F.col("_digest"))
+    joined = found.join(originals.distinct(), same, "left")
+    return joined.withColumn("payload_bytes", F.coalesce("payload_bytes", "_bytes")).drop("_original", "_digest", "_bytes")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
