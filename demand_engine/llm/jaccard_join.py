@@ -3,7 +3,7 @@
 Each document is the set of its distinct five-word shingles; two documents link when the
 sets' Jaccard similarity reaches the threshold. The join never compares all documents:
 
-1. Equal sets collapse into one representative.
+1. Equal sets collapse into one, named by a 64-bit digest.
 2. Every set keeps its smallest shingle hashes as a sample. Shingles that occur in one
    sample only cannot be shared, so a set whose remaining sample is too small to reach the
    threshold has no partner and leaves here. In unrelated texts this is nearly all of them.
@@ -79,47 +79,54 @@ def needed_in_sample(shingles: Column, sample: int, percent: int) -> Column:
 
 
 def document_sets(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, sample: int = SAMPLE) -> DataFrame:
-    """(doc_id, n_shingles, digest, sample) of every document; digest is null for an empty set."""
+    """(doc_id, text_key, n_shingles, set_id, sample) of every row.
+
+    ``text_key`` is a hash of the text; equal sets have equal ``set_id``, null for an empty set.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
-            for row, end, data, offsets in portions(batch.column(1)):
+            for row, end, data, offsets in portions(batch.column(2)):
                 sets = shingle_sets(words(data, offsets), shingle_words)
                 least = [s[:sample].view(np.int64) for s in sets]
                 stops = np.cumsum([0, *map(len, least)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        ids.slice(row, end - row),
+                        *(c.slice(row, end - row) for c in batch.columns[:2]),
                         pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(
-                            [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                            pa.binary(),
-                        ),
+                        pa.array(map(set_id, sets), pa.int64()),
                         pa.ListArray.from_arrays(pa.array(stops), pa.array(np.concatenate(least), pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "digest", "sample"],
+                    ["doc_id", "text_key", "n_shingles", "set_id", "sample"],
                 )
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        measure, "doc_id long, n_shingles long, digest binary, sample array<long>"
-    )
+    return keyed(documents).mapInArrow(measure, "doc_id long, text_key long, n_shingles long, set_id long, sample array<long>")
+
+
+def keyed(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+
+
+def set_id(shingles: np.ndarray) -> int | None:
+    digest = hashlib.blake2b(shingles.tobytes(), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True) if len(shingles) else None
 
 
 def full_sets(documents: DataFrame, chosen: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, shingles) of the chosen documents: all hashes, sorted, as bytes."""
+    """(set_id, shingles) of the ``chosen`` rows (doc_id, text_key): all hashes, sorted, as bytes."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, offsets in portions(batch.column(1)):
+            for _, _, data, offsets in portions(batch.column(0)):
                 sets = shingle_sets(words(data, offsets), shingle_words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, end - row), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    ["doc_id", "shingles"],
+                    [pa.array(map(set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    ["set_id", "shingles"],
                 )
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.join(chosen.select("doc_id"), "doc_id", "left_semi").mapInArrow(measure, "doc_id long, shingles binary")
+    texts = keyed(documents)
+    same = texts["doc_id"].eqNullSafe(chosen["doc_id"]) & (texts["text_key"] == chosen["text_key"])
+    return texts.join(chosen, same, "left_semi").select("text").mapInArrow(measure, "set_id long, shingles binary")
 
 
 def linked_roots(ids: np.ndarray, sets: list[np.ndarray], guest: np.ndarray, percent: int) -> np.ndarray:
@@ -169,11 +176,11 @@ def linked_roots(ids: np.ndarray, sets: list[np.ndarray], guest: np.ndarray, per
 
 
 def compare_parts(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) found inside each (group, part, shift) of ``placed`` rows (doc_id, ..., guest)."""
+    """Links (a, b) found inside each (group, part, shift) of ``placed`` rows (set_id, ..., guest)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs_of_equal(batches, 3):
-            ids, first = np.unique(rows.column("doc_id").to_numpy(), return_index=True)
+            ids, first = np.unique(rows.column("set_id").to_numpy(), return_index=True)
             if len(ids) > 1:
                 hashes = rows.column("shingles").to_pylist()
                 roots = linked_roots(
@@ -188,48 +195,38 @@ def compare_parts(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
     keys = ["group", "part", "shift"]
     return (
-        placed.join(sets, "doc_id")
-        .select(*keys, "guest", "doc_id", "shingles")
+        placed.join(sets, "set_id")
+        .select(*keys, "guest", "set_id", "shingles")
         .repartition(*keys)
         .sortWithinPartitions(*keys, "guest")
         .mapInArrow(compare, "a long, b long")
     )
 
 
-def jaccard_components(
-    documents: DataFrame,
-    scratch: Scratch,
-    shingle_words: int = SHINGLE_WORDS,
-    percent: int = SIMILAR_PERCENT,
-    sample: int = SAMPLE,
-    part_sets: int = PART_SETS,
-) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every document in ``documents`` (doc_id, text).
+def similar_sets(
+    documents: DataFrame, scratch: Scratch, shingle_words: int, percent: int, sample: int, part_sets: int
+) -> tuple[DataFrame, DataFrame]:
+    """All rows with their sets, and (set_id, first) of every distinct set.
 
-    ``component_id`` is the smallest doc_id that links lead to, the document's own if there
-    is none. Null and empty texts, and texts without words, have no shingles and no links.
-    Repeated doc_ids are not expected; other columns are ignored.
+    ``first`` names the row (doc_id, text_key) that comes first in the set's component: the
+    one with the smallest doc_id.
     """
     measured = scratch.keep(document_sets(documents, shingle_words, sample), "sets")
-    distinct = (
-        measured.where("digest is not null")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
-    )
+    row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key", "n_shingles", "sample")
+    distinct = measured.where("set_id is not null").groupBy("set_id").agg(F.min(row).alias("row")).select("set_id", "row.*")
     distinct = scratch.keep(distinct, "distinct")
-    firsts = measured.join(distinct.select("doc_id"), "doc_id", "left_semi").select("doc_id", "n_shingles", "sample")
 
     # Sampled shingles that several sets share, and the sets that have enough of them.
-    entries = firsts.select("doc_id", "n_shingles", F.explode("sample").alias("token"))
+    entries = distinct.select("set_id", "n_shingles", F.explode("sample").alias("token"))
     frequent = entries.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     candidates = (
         entries.join(frequent, "token")
-        .groupBy("doc_id", "n_shingles")
+        .groupBy("set_id", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("shared"))
         .withColumn("needed", needed_in_sample(F.col("n_shingles"), sample, percent))
         .where(F.size("shared") >= F.col("needed"))
         .select(
-            "doc_id",
+            "set_id",
             "n_shingles",
             F.aggregate("shared", F.lit(0).cast("long"), lambda s, x: s + x["sets"]).alias("central"),
             F.expr("transform(slice(shared, 1, int(size(shared) - needed + 1)), x -> x.token)").alias("rare"),
@@ -238,14 +235,14 @@ def jaccard_components(
     candidates = scratch.keep(candidates, "candidates")
 
     # Groups of similar sets around central ones.
-    rare = candidates.select("doc_id", "central", F.explode("rare").alias("token"))
-    centres = rare.groupBy("token").agg(F.max(F.struct("central", F.col("doc_id").alias("group"))).alias("best"))
-    votes = rare.join(centres, "token").groupBy("doc_id", "best").agg(F.count(F.lit(1)).alias("votes"))
-    grouped = votes.groupBy("doc_id").agg(F.max(F.struct("votes", "best")).alias("top")).select(
-        F.col("doc_id").alias("_member"), F.col("top.best.group").alias("group")
+    rare = candidates.select("set_id", "central", F.explode("rare").alias("token"))
+    centres = rare.groupBy("token").agg(F.max(F.struct("central", F.col("set_id").alias("group"))).alias("best"))
+    votes = rare.join(centres, "token").groupBy("set_id", "best").agg(F.count(F.lit(1)).alias("votes"))
+    grouped = votes.groupBy("set_id").agg(F.max(F.struct("votes", "best")).alias("top")).select(
+        F.col("set_id").alias("_member"), F.col("top.best.group").alias("group")
     )
-    members = candidates.join(grouped, F.col("doc_id") == F.col("_member")).select(
-        "doc_id", "group", "n_shingles", "central", "rare"
+    members = candidates.join(grouped, F.col("set_id") == F.col("_member")).select(
+        "set_id", "group", "n_shingles", "central", "rare"
     )
     members = scratch.keep(members, "members")
     per_part = PART_SHINGLES * part_sets // PART_SETS
@@ -254,34 +251,35 @@ def jaccard_components(
         F.count(F.lit(1)).alias("sets"),
     )
     groups = scratch.keep(groups, "groups")
-    sets = scratch.keep(full_sets(documents, members, shingle_words), "shingles")
+    chosen = distinct.join(members, "set_id", "left_semi").select("doc_id", "text_key")
+    sets = scratch.keep(full_sets(documents, chosen, shingle_words), "shingles")
 
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    placed = members.join(groups.where("sets > 1"), "group").select("doc_id", "group", "central", "parts", part.alias("part"))
+    part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
+    placed = members.join(groups.where("sets > 1"), "group").select("set_id", "group", "central", "parts", part.alias("part"))
     best = (
         placed.where("parts > 1")
         .groupBy("group", "part", "parts")
-        .agg(F.max(F.struct("central", "doc_id")).alias("best"))
+        .agg(F.max(F.struct("central", "set_id")).alias("best"))
         .withColumn("_place", F.row_number().over(Window.partitionBy("group").orderBy(F.desc("best"))))
         .where(F.col("_place") <= HUBS)
     )
-    hubs = best.select(F.col("best.doc_id").alias("doc_id"), "group", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
-    inside = placed.select("doc_id", "group", "part").union(hubs).select("*", F.lit(0).alias("shift"), F.lit(False).alias("guest"))
+    hubs = best.select(F.col("best.set_id").alias("set_id"), "group", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
+    inside = placed.select("set_id", "group", "part").union(hubs).select("*", F.lit(0).alias("shift"), F.lit(False).alias("guest"))
     links = scratch.keep(compare_parts(inside, sets, percent), "links-inside")
     found = connected_components(links, scratch, "inside")
 
     # Sets that the matrix sends to groups, or to parts of their own, where they are not yet linked.
-    named = members.join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "group", "n_shingles", "central", "rare", F.coalesce("component", "doc_id").alias("component")
+    named = members.join(found, F.col("set_id") == F.col("node"), "left").select(
+        "set_id", "group", "n_shingles", "central", "rare", F.coalesce("component", "set_id").alias("component")
     )
     named = scratch.keep(named, "named")
     state = named.groupBy(F.col("group").alias("host")).agg(
         F.min("component").alias("_low"), F.max("component").alias("_high")
     )
     centre = named.groupBy(F.col("group").alias("host")).agg(
-        F.max_by("component", F.struct("central", "doc_id")).alias("_main")
+        F.max_by("component", F.struct("central", "set_id")).alias("_main")
     )
-    entry = named.select("doc_id", "group", "n_shingles", "component", F.explode("rare").alias("token"))
+    entry = named.select("set_id", "group", "n_shingles", "component", F.explode("rare").alias("token"))
     matrix = entry.groupBy("token", F.col("group").alias("host")).agg(
         F.min("n_shingles").alias("_least"), F.max("n_shingles").alias("_most")
     )
@@ -289,18 +287,18 @@ def jaccard_components(
         entry.join(matrix, "token")
         .where("host > group")
         .where((F.col("n_shingles") * 100 >= F.col("_least") * percent) & (F.col("_most") * 100 >= F.col("n_shingles") * percent))
-        .select("doc_id", "component", "host")
+        .select("set_id", "component", "host")
         .distinct()
         .join(state, "host")
         .where((F.col("_low") != F.col("_high")) | (F.col("_low") != F.col("component")))
-        .select("doc_id", "host")
+        .select("set_id", "host")
     )
     own = (
         named.withColumnRenamed("group", "host")
         .join(groups.where("parts > 1").select(F.col("group").alias("host")), "host")
         .join(centre, "host")
         .where(F.col("component") != F.col("_main"))
-        .select("doc_id", "host")
+        .select("set_id", "host")
     )
     visits = scratch.keep(across.union(own).distinct(), "visits")
     if visits.limit(1).count():
@@ -309,29 +307,60 @@ def jaccard_components(
         guests = (
             visits.join(opened, "host")
             .select(
-                "doc_id",
+                "set_id",
                 F.col("host").alias("group"),
                 F.explode(F.expr("sequence(0, parts - 1)")).alias("part"),
-                F.pmod(F.xxhash64("doc_id"), F.col("shifts")).cast("int").alias("shift"),
+                F.pmod(F.xxhash64("set_id"), F.col("shifts")).cast("int").alias("shift"),
             )
             .withColumn("guest", F.lit(True))
         )
         residents = (
-            members.select("doc_id", F.col("group").alias("host"))
+            members.select("set_id", F.col("group").alias("host"))
             .join(opened, "host")
             .select(
-                "doc_id", F.col("host").alias("group"), part.alias("part"), F.explode(F.expr("sequence(0, shifts - 1)")).alias("shift")
+                "set_id", F.col("host").alias("group"), part.alias("part"), F.explode(F.expr("sequence(0, shifts - 1)")).alias("shift")
             )
             .withColumn("guest", F.lit(False))
         )
         more = scratch.keep(compare_parts(residents.union(guests), sets, percent), "links-across")
         found = connected_components(links.union(more), scratch, "all")
 
-    classes = distinct.join(found, F.col("doc_id") == F.col("node"), "left").select(
-        F.col("digest").alias("_digest"), F.coalesce("component", "doc_id").alias("component_id"), "copies"
+    firsts = distinct.select("set_id", F.struct("unnamed", "doc_id", "text_key").alias("first"))
+    linked = found.join(firsts, found["node"] == firsts["set_id"]).select("node", "component", "first")
+    least = linked.groupBy(F.col("component").alias("_of")).agg(F.min("first").alias("_least"))
+    moved = linked.join(least, linked["component"] == least["_of"]).select("node", "_least")
+    return measured, firsts.join(moved, firsts["set_id"] == moved["node"], "left").select(
+        F.col("set_id").alias("_set"), F.coalesce("_least", "first").alias("first")
+    )
+
+
+def jaccard_components(
+    documents: DataFrame,
+    scratch: Scratch,
+    shingle_words: int = SHINGLE_WORDS,
+    percent: int = SIMILAR_PERCENT,
+    sample: int = SAMPLE,
+    part_sets: int = PART_SETS,
+) -> DataFrame:
+    """(doc_id, n_shingles, component_id, text_key, is_first) of every row of ``documents`` (doc_id, text).
+
+    ``component_id`` is the smallest doc_id that links lead to, the row's own if there is
+    none. Null and empty texts, and texts without words, have no shingles and no links.
+    Rows are compared by their texts alone: those that repeat a doc_id, or have none, link
+    like any others, and a component of rows without doc_id has a null ``component_id``.
+    ``is_first`` marks the row that stands for its component; rows equal in doc_id and
+    ``text_key``, a hash of the text, are marked alike. Other columns are ignored.
+    """
+    measured, classes = similar_sets(documents, scratch, shingle_words, percent, sample, part_sets)
+    joined = measured.drop("sample").join(classes, F.col("set_id") == F.col("_set"), "left")
+    own = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key"))
+    return joined.select(
+        "doc_id",
+        "n_shingles",
+        F.when(F.col("_set").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        "text_key",
+        (F.col("_set").isNull() | own).alias("is_first"),
     )
-    joined = measured.select("doc_id", "n_shingles", "digest").join(classes, F.col("digest") == F.col("_digest"), "left")
-    return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,7 +370,21 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_of_each_group(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """``documents`` without near copies: of each component the smallest doc_id stays."""
-    found = jaccard_components(documents, Scratch(spark, "first-of-each-group"))
-    copies = found.where("component_id <> doc_id").select(F.col("doc_id").alias("_copy"))
-    return documents.join(copies, documents["doc_id"] == copies["_copy"], "left_anti")
+    """``documents`` without near copies: of each component the row with the smallest doc_id stays.
+
+    Of rows that repeat both doc_id and text one stays. Texts without words all stay.
+    """
+    scratch = Scratch(spark, "first-of-each-group")
+    found = scratch.keep(jaccard_components(documents, scratch), "found")
+    key = ["doc_id", "text_key"]
+    again = found.where("is_first and n_shingles > 0").groupBy(key).count().where("count > 1").select(key)
+    again = scratch.keep(again, "repeated-rows")
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_text"))
+
+    def matched(chosen: DataFrame, how: str) -> DataFrame:
+        return rows.join(chosen, rows["_id"].eqNullSafe(chosen["doc_id"]) & (rows["_text"] == chosen["text_key"]), how)
+
+    kept = matched(found.where("not is_first").select(key).union(again), "left_anti")
+    if again.limit(1).count():
+        kept = kept.union(matched(again, "left_semi").dropDuplicates(["_id", "_text"]))
+    return kept.select("row.*")
