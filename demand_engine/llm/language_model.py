@@ -77,7 +77,7 @@ def number_words(documents: DataFrame, held_out: Column) -> DataFrame:
                 values = [[block], [None], [None], [None], [distinct[order].view(np.int64)], [train]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(values, kinds)], names)
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", held_out.alias("held_out"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     return texts.mapInArrow(
         number, "block long, doc_id long, held_out boolean, numbers binary, words array<long>, counts array<long>"
     )
@@ -299,7 +299,7 @@ def score_texts(documents: DataFrame, held_out: Column, scratch: Scratch) -> Dat
 
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens that occur in
     training), train_tokens, base_score (each token by its smoothed count alone) and score
-    (the model's). Null and empty texts consist of their end. Without training texts every
+    (the model's). A null ``held_out`` counts as false. Null and empty texts consist of their end. Without training texts every
     word is unknown.
     """
     numbered = scratch.keep(number_words(documents, held_out), "numbered")

@@ -132,7 +132,11 @@ def mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_mixed_order(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """``documents`` sorted into the mixture of their sources; every row is kept."""
-    places = mix_sources(documents).select(F.col("doc_id").alias("_id"), "position")
-    joined = documents.join(places, documents["doc_id"] == places["_id"])
-    return joined.orderBy("position").select(*(documents[c] for c in documents.columns))
+    """``documents`` sorted into the mixture of their sources; every row is kept.
+
+    Rows that repeat a doc_id within a source stand together, at the first of their places.
+    """
+    places = mix_sources(documents).groupBy("doc_id", "source").agg(F.min("position").alias("position"))
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"), F.col("source").alias("_source"))
+    joined = rows.join(places, rows["_id"].eqNullSafe(places["doc_id"]) & rows["_source"].eqNullSafe(places["source"]))
+    return joined.orderBy("position").select("row.*")

@@ -166,6 +166,11 @@ def predict(chain: Chain, data: np.ndarray, offsets: np.ndarray) -> list[np.ndar
     return found
 
 
+def is_toxic(chain: Chain, found: list[np.ndarray], offsets: np.ndarray) -> np.ndarray:
+    """Whether the last category reaches the threshold; never so for an empty text."""
+    return (found[-1] >= chain.threshold) & (np.diff(offsets) > 0)
+
+
 def train_chain(documents: DataFrame, labels: DataFrame, categories: tuple[str, ...], rows: int = TRAINING_ROWS) -> Chain:
     """Fit a chain on up to ``rows`` labelled documents, chosen by a hash of doc_id.
 
@@ -209,7 +214,7 @@ def score_documents(documents: DataFrame, chain: Chain) -> DataFrame:
         for batch in batches:
             for row, end, data, offsets in portions(batch.column(1)):
                 found = predict(chain, data, offsets)
-                toxic = (found[-1] >= chain.threshold) & (np.diff(offsets) > 0)
+                toxic = is_toxic(chain, found, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, end - row), *(pa.array(p, pa.float64()) for p in found), pa.array(toxic)],
                     ["doc_id", *names, "is_toxic"],
@@ -232,8 +237,13 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """``documents`` without the rows that the chain finds toxic."""
-    labelled = spark.read.parquet(table_path(data_dir, "documents"))
-    scores = score_documents(documents, _chain_of_labels(spark, labelled, data_dir))
-    toxic = scores.where("is_toxic").select(F.col("doc_id").alias("_toxic"))
-    return documents.join(toxic, documents["doc_id"] == toxic["_toxic"], "left_anti")
+    """``documents`` without the rows whose text the chain finds toxic; all others stay as they are."""
+    chain = _chain_of_labels(spark, spark.read.parquet(table_path(data_dir, "documents")), data_dir)
+    at = documents.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in portions(batch.column(at)):
+                yield batch.slice(row, end - row).filter(pa.array(~is_toxic(chain, predict(chain, data, offsets), offsets)))
+
+    return documents.mapInArrow(clean, documents.schema)
