@@ -125,3 +125,11 @@ def test_repeated_page_ids_keep_their_own_payloads(spark):
     archives.write_archives(table, scratch.path("warc"))
     found = archives.resolve_revisits(archives.read_archives(spark, scratch.path("warc")))
     assert as_bag(found.select("page_id", "payload_bytes", "refers_to")) == Counter({(1, 200, None): 2, (2, 200, 1): 2, (2, 150, None): 1})
+
+
+def test_toxic_rows_leave_the_corpus(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    toxic = {r.doc_id for r in toxicity.toxic_documents(spark, folder).where("is_toxic").collect()}
+    kept = {r.doc_id for r in toxicity.without_toxic(spark, documents, folder).select("doc_id").collect()}
+    assert toxic and kept == {r.doc_id for r in documents.select("doc_id").collect()} - toxic
