@@ -53,6 +53,30 @@ def test_mixture_keeps_every_row(spark):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_sequences_follow_the_mixture(spark, tmp_path):
+    # Made-up texts, whose length depends on the source.
+    rows = [(i, "word " * (300 * (i % 3) + 40 + i % 70), f"s{i % 3}") for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    place = {r.doc_id: r.position for r in mixing.mix_sources(table).collect()}
+    pieces = packing.packed(spark, table, str(tmp_path)).orderBy("sequence_id", "offset").collect()
+    order = np.argsort(np.argsort([place[r.doc_id] for r in pieces]))
+    assert len(pieces) == 3000 and np.abs(order - np.arange(3000)).mean() < 150
+    assert {r.sequence_id for r in pieces} == set(range(pieces[-1].sequence_id + 1))
+
+
+def test_stretches_of_an_order_share_no_sequence(spark):
+    # Only long pieces first, then only short ones.
+    rows = [(i, i, 0, 90 if i < 500 else 7, 0) for i in range(1000)]
+    pieces = spark.createDataFrame(rows, "position long, doc_id long, start long, length long, ids_crc32 long")
+    found = packing.pack_in_order(pieces, Scratch(spark, "test"), 256, 4, 100).orderBy("sequence_id", "offset").collect()
+    assert [r.doc_id // 100 for r in found] == [i // 100 for i in range(1000)]
+    ends = {}
+    for r in found:
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) <= 256 and sorted(ends) == list(range(len(ends)))
+
+
 def test_archives_round_trip(spark):
     # Made-up pages; one holds the text of a record header.
     same = "WARC/1.1\r\n\r\n" + "é" * 100
