@@ -1,13 +1,13 @@
-"""Interleave sources by target weights with proportionate-fair scheduling.
+"""Interleave sources by exact target weights.
 
-Documents of a source are cut into blocks. A source of weight w gets its j-th block
-(from 0) released at slot floor(j / w) and due by slot ceil((j + 1) / w); the earliest
-deadline goes first. At any slot every source is then less than one block away from its
-exact share.
+Documents of a source are cut into blocks. The sources are the leaves of a Huffman tree of
+their weights. Each inner node deals its slots out to its two sides: of its first n slots
+the one side gets the whole number nearest to its exact share, the other the rest. So a
+block finds its slot by arithmetic, one division per level, and nothing has to be listed
+slot by slot. Roundings shrink on the way down: every source is less than two blocks away
+from its exact share at any slot, however long the mixture, and mostly less than one.
 
-Weights are kept as whole shares of ``PERIOD`` slots, so the schedule repeats and is
-computed once per phase, for one period; a block finds its slot by arithmetic. When a
-source runs out, a new phase begins in which the others share its slots.
+When a source runs out, a new phase begins in which the others share its slots.
 """
 
 from __future__ import annotations
@@ -23,69 +23,87 @@ from demand_engine.llm.ranks import number_within
 from demand_engine.session import table_path
 
 BLOCK_ROWS = 16
-PERIOD = 1000
-
-
-def whole_shares(weights: np.ndarray, period: int) -> np.ndarray:
-    """Weights as whole slots of a period, at least one each, by largest remainder."""
-    exact = weights / weights.sum() * (period - len(weights))
-    share = np.floor(exact).astype(np.int64)
-    rest = period - len(weights) - share.sum()
-    share[np.argsort(share - exact, kind="stable")[:rest]] += 1
-    return share + 1
-
-
-def fair_slots(shares: np.ndarray) -> list[np.ndarray]:
-    """For each source, the slots of its blocks in one period of ``sum(shares)`` slots."""
-    period = int(shares.sum())
-    slots = [np.zeros(s, np.int64) for s in shares]
-    released: list[tuple[int, int, int]] = []
-    waiting = [(0, i, 0) for i, s in enumerate(shares) if s]
-    heapq.heapify(waiting)
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, i, j = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(j + 1) * period // int(shares[i])), i, j))
-        _, i, j = heapq.heappop(released)
-        slots[i][j] = slot
-        if j + 1 < shares[i]:
-            heapq.heappush(waiting, ((j + 1) * period // int(shares[i]), i, j + 1))
-    return slots
+#: Weights are whole numbers with about this sum, fine enough for 2**30 blocks.
+WHOLE = 1 << 31
+
+
+@dataclass
+class Side:
+    """A source's or group's part in the slots of the group above it: ``part`` of ``whole``, rounded or the rest."""
+
+    whole: int
+    part: int
+    rounded: bool
+
+    def taken(self, slots: int) -> int:
+        """How many of the first ``slots`` slots of the group above belong to this side."""
+        other = self.part if self.rounded else self.whole - self.part
+        near = (2 * other * slots + self.whole) // (2 * self.whole)
+        return near if self.rounded else slots - near
+
+    def slot(self, number: int) -> int:
+        """The slot, in the group above, of this side's slot ``number``."""
+        return ((2 * number + 1) * self.whole - self.rounded) // (2 * self.part)
+
+
+def share_out(weights: np.ndarray) -> list[list[Side]]:
+    """For each source its sides in a Huffman tree of the weights, from the top down."""
+    total = float(weights.sum())
+    groups = [(max(1, round(float(w) / total * WHOLE)), i, [i]) for i, w in enumerate(weights)]
+    heapq.heapify(groups)
+    sides: list[list[Side]] = [[] for _ in weights]
+    for made in range(len(weights), 2 * len(weights) - 1):
+        (a, _, few), (b, _, many) = heapq.heappop(groups), heapq.heappop(groups)
+        for part, members, rounded in ((a, few, True), (b, many, False)):
+            side = Side(a + b, part, rounded)
+            for i in members:
+                sides[i].append(side)
+        heapq.heappush(groups, (a + b, made, few + many))
+    return [s[::-1] for s in sides]
+
+
+def blocks_before(sides: list[Side], slot: int) -> int:
+    """How many blocks a source has in the first ``slot`` slots."""
+    for side in sides:
+        slot = side.taken(slot)
+    return slot
+
+
+def slot_of(sides: list[Side], block: int) -> int:
+    """The slot of a source's ``block``."""
+    for side in reversed(sides):
+        block = side.slot(block)
+    return block
 
 
 @dataclass
 class Phase:
-    """From its blocks ``begin`` to ``end`` a source follows ``slots``, period after period, after ``start``."""
+    """From its blocks ``begin`` to ``end`` a source follows ``sides``, after slot ``start``."""
 
     source: int
     begin: int
     end: int
     start: int
-    period: int
-    slots: list[int]
+    sides: list[Side]
 
 
-def plan_phases(blocks: np.ndarray, weights: np.ndarray, period: int = PERIOD) -> list[Phase]:
+def plan_phases(blocks: np.ndarray, weights: np.ndarray) -> list[Phase]:
     """Phases for sources with so many ``blocks``; each phase ends when a source runs out."""
-    done, start, phases = np.zeros(len(blocks), np.int64), 0, []
-    while (done < blocks).any():
-        active = np.flatnonzero(done < blocks)
-        shares = whole_shares(weights[active], max(period, 2 * len(active)))
-        slots = fair_slots(shares)
-        length, left = int(shares.sum()), blocks[active] - done[active]
-        last = [(n - 1) // s * length + t[(n - 1) % s] for n, s, t in zip(left, shares, slots)]
-        stop = int(min(last)) + 1
-        whole, rest = divmod(stop, length)
-        for i, s, t in zip(active, shares, slots):
-            took = int(whole * s + np.searchsorted(t, rest))
-            phases.append(Phase(int(i), int(done[i]), int(done[i] + took), start, length, t.tolist()))
+    done, start, phases = [0] * len(blocks), 0, []
+    while active := [i for i, b in enumerate(blocks) if done[i] < b]:
+        shares = share_out(weights[active])
+        stop = min(slot_of(s, int(blocks[i]) - done[i] - 1) for i, s in zip(active, shares)) + 1
+        for i, sides in zip(active, shares):
+            took = blocks_before(sides, stop)
+            if took:
+                phases.append(Phase(i, done[i], done[i] + took, start, sides))
             done[i] += took
         start += stop
     return phases
 
 
 def mix_sources(
-    documents: DataFrame, weights: dict[str | None, float] | None = None, block_rows: int = BLOCK_ROWS, period: int = PERIOD
+    documents: DataFrame, weights: dict[str | None, float] | None = None, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """(doc_id, source, block, slot, position): the place of every document in the mixture.
 
@@ -108,20 +126,22 @@ def mix_sources(
     for chosen in (np.flatnonzero(target > 0), np.flatnonzero(~(target > 0))):
         if len(chosen):
             share = target[chosen] if (target[chosen] > 0).all() else np.sqrt(sizes[chosen])
-            for p in plan_phases(blocks[chosen], share, period):
-                phases.append((names[chosen[p.source]], p.begin, p.end, p.start + start, p.period, p.slots))
+            for p in plan_phases(blocks[chosen], share):
+                up = [[side.whole, side.part, int(side.rounded)] for side in reversed(p.sides)]
+                phases.append((names[chosen[p.source]], p.begin, p.end, p.start + start, up))
             start += int(blocks[chosen].sum())
     plan = documents.sparkSession.createDataFrame(
-        phases, "_source string, _begin long, _end long, _start long, _period long, _slots array<long>"
+        phases, "_source string, _begin long, _end long, _start long, _sides array<array<long>>"
     )
     numbered = number_within(rows, "source", F.col("doc_id"), "_number").withColumn("block", F.floor(F.col("_number") / block_rows))
     placed = numbered.join(
         plan,
         F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") >= F.col("_begin")) & (F.col("block") < F.col("_end")),
     )
-    local, share = F.col("block") - F.col("_begin"), F.size("_slots")
-    slot = F.col("_start") + F.floor(local / share) * F.col("_period") + F.element_at("_slots", (local % share + 1).cast("int"))
-    return placed.withColumn("slot", slot.cast("long")).select(
+    local = F.expr(
+        "aggregate(_sides, block - _begin, (number, side) -> ((2 * number + 1) * side[0] - side[2]) div (2 * side[1]))"
+    )
+    return placed.withColumn("slot", F.col("_start") + local).select(
         "doc_id", "source", "block", "slot", (F.col("slot") * block_rows + F.col("_number") % block_rows).alias("position")
     )
 

@@ -35,19 +35,30 @@ def test_vector_search_recall(spark):
     assert vector_search.nearest_vectors(few, few, 10, Scratch(spark, "test")).count() == 12
 
 
-def test_fair_slots_stay_within_a_block():
-    shares = mixing.whole_shares(np.array([5.0, 3.0, 1.0, 0.2]), 100)
-    taken = np.zeros((4, 101))
-    for i, slots in enumerate(mixing.fair_slots(shares)):
-        taken[i, 1:][slots] = 1
-    exact = np.outer(shares / shares.sum(), np.arange(101))
-    assert np.abs(taken.cumsum(1) - exact).max() < 1 and (taken.sum(0)[1:] == 1).all()
+@pytest.mark.parametrize("weights", [[5.0, 3.0, 1.0, 0.2], [0.001, 0.5, 0.499], [0.5] + [0.5 / 299] * 299, [305.1] + [92.7] * 19])
+def test_shares_stay_within_a_block_of_the_weights(weights):
+    slots, taken = 20_000, np.zeros(20_000, int)
+    for weight, sides in zip(weights, mixing.share_out(np.array(weights))):
+        own = [mixing.slot_of(sides, j) for j in range(mixing.blocks_before(sides, slots))]
+        blocks = np.bincount(own, minlength=slots)
+        taken += blocks
+        assert np.abs(blocks.cumsum() - weight / sum(weights) * np.arange(1, slots + 1)).max() < 1
+    assert (taken == 1).all()
+
+
+def test_mixture_follows_the_weights_passed_in(spark):
+    weights = {"a": 0.5, "b": 0.499, "c": 0.001}
+    table = spark.range(12_050).selectExpr("id as doc_id", "case when id < 6000 then 'a' when id < 12000 then 'b' else 'c' end as source")
+    found = [r.source for r in mixing.mix_sources(table, weights, 1).orderBy("position").collect()][:11_900]
+    for source, weight in weights.items():
+        count = np.cumsum([s == source for s in found])
+        assert np.abs(count - weight * np.arange(1, len(found) + 1)).max() < 1
 
 
 def test_mixture_keeps_every_row(spark):
     rows = [(i, "big" if i % 3 else None if i % 7 else "small") for i in range(500)]
     table = spark.createDataFrame(rows, "doc_id long, source string")
-    found = mixing.mix_sources(table, {"big": 2.0, None: 1.0}, 4, 30).orderBy("position").collect()
+    found = mixing.mix_sources(table, {"big": 2.0, None: 1.0}, 4).orderBy("position").collect()
     assert sorted(r.doc_id for r in found) == list(range(500)) and len({r.position for r in found}) == 500
     assert {r.source for r in found[-20:]} == {"small"}
     assert mixing.mix_sources(table.limit(0)).count() == 0
