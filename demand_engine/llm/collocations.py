@@ -37,7 +37,7 @@ NO_LANGUAGE = "und"
 FILTER_BITS = 1 << 26
 ROW_BITS = 1 << 15
 #: Phrases that a task gathers before it counts them.
-HELD_PHRASES = 3_000_000
+HELD_PHRASES = 800_000
 PORTION = 1 << 21
 
 _PIECE_END = np.zeros(256, bool)
