@@ -1,10 +1,12 @@
 """Which tokens of two tokenizers stand for the same bytes of a text.
 
 Tokenizer A is a byte-level BPE that reads a blank before the text, B a sentence-piece BPE
-that adds the blank itself, so both cover the same bytes. For the tokens of a batch, keyed by
-document, an as-of merge finds for every token start the other side's token that covers it;
-both directions together give every pair of overlapping tokens. Places where tokens of both
-sides end cut a text into groups.
+that adds the blank itself, so both cover the same bytes. For the tokens of a batch, an as-of
+merge finds for every token start the other side's token that covers it; both directions
+together give every pair of overlapping tokens. The merge is keyed by document through the
+start itself: it counts on from text to text, so every document has a range of its own, at
+whose beginning both sides have a token. Places where tokens of both sides end cut a text
+into groups.
 
 No token of either side crosses a blank between two words, so a text's tokens are those of
 its words with the blank before them. Each process encodes a word once and looks it up later.
@@ -103,7 +105,7 @@ class WordPairs(dict):
             self.forget()
         found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         if self.fresh:
-            mine = self.a.encode_ordinary_batch([" " + w for w in self.fresh], num_threads=1)
+            mine = [self.a.encode_ordinary(" " + w) for w in self.fresh]
             other = self.b.encode(self.fresh, num_threads=1)
             for side, ids in enumerate((mine, other)):
                 ends = self.first[side][-1] + np.cumsum([len(x) for x in ids])
@@ -141,13 +143,13 @@ def text_words(text: str | None) -> list[str]:
 
 
 def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs (token of ``a``, token of ``b``) that share bytes, from tokens by (doc, start).
+    """All pairs (token of ``a``, token of ``b``) that share bytes, from tokens by start.
 
     A pair's later start lies inside the other token, so each pair is found from one side,
     or from both if the starts are equal; those of the second direction are left out then.
     """
-    covered = pd.merge_asof(a, b.rename(columns={"token": "other"}), on="start", by="doc")
-    covering = pd.merge_asof(b, a.assign(begin=a["start"]).rename(columns={"token": "other"}), on="start", by="doc")
+    covered = pd.merge_asof(a, b.rename(columns={"token": "other"}), on="start")
+    covering = pd.merge_asof(b, a.assign(begin=a["start"]).rename(columns={"token": "other"}), on="start")
     later = covering[covering["begin"] != covering["start"]]
     return (
         np.concatenate([covered["token"].to_numpy(), later["other"].to_numpy()]),
@@ -173,7 +175,7 @@ class Aligned:
             self.rows.append(np.repeat(row, size))
             starts.append(end - length[ids])
             ends.append(end)
-        frames = [pd.DataFrame({"doc": r, "start": s, "token": np.arange(len(s))}) for r, s in zip(self.rows, starts)]
+        frames = [pd.DataFrame({"start": s, "token": np.arange(len(s))}) for s in starts]
         self.links = overlaps(*frames)
         self.count = len(texts)
         self.both = both
