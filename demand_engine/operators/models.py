@@ -6,8 +6,8 @@
 * Categories are encoded with ``StringIndexer(handleInvalid="keep")`` followed by
   ``OneHotEncoder(dropLast=True)``: one slot per training category, and an unseen
   value gets all zeros.
-* Linear models use MLlib's normal-equation solver; trees use MLlib's random forest
-  and gradient-boosted trees.
+* Linear models use MLlib's normal-equation solver, the shipped model its boosted trees.
+  Candidate tree models are grown side by side by ``trees``.
 * Full-batch logistic gradient descent groups identical rows into weighted rows with
   a Spark aggregation, then reduces the weighted rows once per step.
 """
@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,8 +63,6 @@ BOOSTED_PRESETS: dict[str, tuple[int, int, float]] = {
 BOOSTED_SAMPLING = 0.9
 # Histogram resolution of the tree learners.
 TREE_BINS = 256
-# MLlib's deepest allowed tree.
-MAX_TREE_DEPTH = 30
 
 
 # --------------------------------------------------------------------------- scaler
@@ -208,23 +206,6 @@ def _estimator(spec: RegressionSpec, train: DataFrame):
             standardization=False,
             fitIntercept=True,
         )
-    if spec.estimator == "random_forest":
-        return RandomForestRegressor(
-            featuresCol="features",
-            labelCol="label",
-            numTrees=int(p.get("trees", 300)),
-            maxDepth=int(p.get("depth", MAX_TREE_DEPTH)),
-            minInstancesPerNode=int(p.get("min_leaf", 2)),
-            featureSubsetStrategy="all",
-            subsamplingRate=1.0,
-            bootstrap=True,
-            maxBins=TREE_BINS,
-            seed=int(p.get("seed", 0)),
-            maxMemoryInMB=1024,
-            # Else every step sends the whole forest so far to the executors.
-            cacheNodeIds=True,
-            checkpointInterval=10,
-        )
     if spec.estimator == "boosted":
         return GBTRegressor(
             featuresCol="features",
@@ -263,15 +244,6 @@ def ridge_spec(log_target: bool = False, alpha: float = 1.0) -> RegressionSpec:
     )
 
 
-def forest_spec(trees: int = 300) -> RegressionSpec:
-    return RegressionSpec(
-        name="random_forest",
-        numeric=DEMAND_NUMERIC,
-        estimator="random_forest",
-        params={"trees": trees, "depth": MAX_TREE_DEPTH, "min_leaf": 2, "seed": 0},
-    )
-
-
 def baseline_spec() -> RegressionSpec:
     return RegressionSpec(name="ols_baseline", numeric=BASELINE_NUMERIC, estimator="ols")
 
@@ -298,9 +270,6 @@ def fit_regression(train: DataFrame, spec: RegressionSpec, target: str = "total_
         stages.append(
             SQLTransformer(statement="SELECT *, expm1(prediction) AS prediction_raw FROM __THIS__")
         )
-    if spec.estimator == "random_forest":
-        # The split is one small file: without this, one task would grow all trees.
-        labelled = labelled.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
     return Pipeline(stages=stages).fit(labelled)
 
 

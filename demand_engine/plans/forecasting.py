@@ -13,15 +13,18 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demand_engine.functions.columns import hour_cos, hour_sin, is_peak_hour
 from demand_engine.operators import demand as D
 from demand_engine.operators import evaluate as E
 from demand_engine.operators import models as M
+from demand_engine.operators import trees as T
 from demand_engine.operators.splits import chronological_split as split_rows
 from demand_engine.operators.forecasts import fit_series_models
 from demand_engine.operators.quality import in_period
@@ -122,10 +125,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_path(spark: SparkSession, spec: M.RegressionSpec, version: str) -> str:
-    import hashlib
-
-    data_key = hashlib.sha256(version.encode()).hexdigest()[:16]
-    return workspace(spark, "models", spec.name, f"{spec.key()}-{data_key}")
+    return workspace(spark, "models", spec.name, f"{spec.key()}-{io.text_key(version)}")
 
 
 def predictions_path(path: str) -> str:
@@ -151,13 +151,6 @@ def fit_or_load(data: DemandData, spec: M.RegressionSpec, train: DataFrame | Non
     return model, path
 
 
-def fit_many(data: DemandData, specs: list[M.RegressionSpec]) -> dict[str, PipelineModel]:
-    """Fit or load several models concurrently; Spark interleaves their jobs."""
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        futures = {s.name: pool.submit(fit_or_load, data, s) for s in specs}
-        return {name: f.result()[0] for name, f in futures.items()}
-
-
 def scored(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return M.predict(model, rows)
 
@@ -253,63 +246,58 @@ def station_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- trees
 
+BOOSTED_MODELS = {name: T.Boosting(rounds, depth, rate, M.BOOSTED_SAMPLING) for name, (rounds, depth, rate) in M.BOOSTED_PRESETS.items()}
+CANDIDATE_TREES = {
+    "random_forest": T.Forest(),
+    **{f"boosted_{name}": how for name, how in BOOSTED_MODELS.items()},
+    **{f"boosted_{name}_log": replace(how, log_target=True) for name, how in BOOSTED_MODELS.items()},
+}
+
+
+def fit_or_load_trees(data: DemandData, models: dict[str, T.Boosting | T.Forest], inputs: dict) -> DataFrame:
+    """The nodes of ``models`` on this data; those not stored yet are grown together and stored."""
+    spark = data.spark
+    paths = {name: workspace(spark, "models", "trees", name, io.text_key(f"{how} {data.version}")) for name, how in models.items()}
+    missing = {name: how for name, how in models.items() if io.read_if_written(spark, paths[name], T.NODES) is None}
+    if missing:
+        grown = io.write_table(T.fit_trees(data.part("train"), inputs, TARGET, missing), run_folder(spark, "grown_trees"))
+        for name in missing:
+            io.write_table(grown.where(F.col("model") == name).coalesce(1), paths[name])
+    return reduce(DataFrame.union, [spark.read.schema(T.NODES).parquet(path) for path in paths.values()])
+
+
+def tree_metrics(data: DemandData, models: dict[str, T.Boosting | T.Forest]) -> DataFrame:
+    """(model, split, rows, rmse, mae, r2) of tree models, all scored in one pass."""
+    categories = M.training_categories(data.part("train"), M.DEMAND_CATEGORICAL)
+    inputs = {c: F.col(c) for c in M.DEMAND_NUMERIC} | M.one_hot_columns(M.DEMAND_CATEGORICAL, categories)
+    rows = data.split.select(*{TARGET, "split", M.DEMAND_CATEGORICAL, *M.DEMAND_NUMERIC})
+    predicted = T.predict_trees(rows, inputs, fit_or_load_trees(data, models, inputs), models)
+    long = predicted.select("split", TARGET, *models).unpivot(["split", TARGET], list(models), "model", "prediction")
+    keyed = long.withColumn("of", F.struct("model", "split"))
+    return E.regression_metrics(keyed, TARGET, "prediction", "of").select("of.model", "of.split", "rows", "rmse", "mae", "r2")
+
 
 def random_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DemandData(spark, data_dir)
-    return split_metrics(fit_or_load(data, M.forest_spec())[0], data)
+    """Errors of a forest of 300 deep trees per split."""
+    return tree_metrics(DemandData(spark, data_dir), {"random_forest": CANDIDATE_TREES["random_forest"]}).drop("model")
 
 
 def boosted_trees_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DemandData(spark, data_dir)
-    specs = {p: M.boosted_spec(p, log_target=False) for p in M.BOOSTED_PRESETS}
-    models = fit_many(data, list(specs.values()))
-    parts = [
-        split_metrics(models[s.name], data).select(F.lit(p).alias("preset"), "*") for p, s in specs.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-LEADERBOARD = {
-    "ridge": lambda: M.ridge_spec(),
-    "ridge_log": lambda: M.ridge_spec(log_target=True),
-    "random_forest": lambda: M.forest_spec(),
-    **{f"boosted_{p}": (lambda p=p: M.boosted_spec(p, log_target=False)) for p in M.BOOSTED_PRESETS},
-    **{f"boosted_{p}_log": (lambda p=p: M.boosted_spec(p, log_target=True)) for p in M.BOOSTED_PRESETS},
-}
+    """Errors of boosted trees under every preset, per split."""
+    return tree_metrics(DemandData(spark, data_dir), BOOSTED_MODELS).withColumnRenamed("model", "preset")
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All candidate models on one split, ranked by test RMSE (ties by name)."""
     data = DemandData(spark, data_dir)
-    specs = {name: make() for name, make in LEADERBOARD.items()}
-    models = fit_many(data, list(specs.values()))
-    parts = []
-    for name, spec in specs.items():
-        m = split_metrics(models[spec.name], data)
-        parts.append(
-            m.groupBy()
-            .agg(
-                *[
-                    F.max(F.when(F.col("split") == s, F.col(k))).alias(f"{s}_{k}")
-                    for s in ("train", "test")
-                    for k in ("rmse", "mae", "r2")
-                ]
-            )
-            .select(F.lit(name).alias("model"), "*")
-        )
-    board = parts[0]
-    for p in parts[1:]:
-        board = board.unionByName(p)
-    metric_cols = [f"{s}_{k}" for s in ("train", "test") for k in ("rmse", "mae", "r2")]
-    board = board.select("model", *[F.round(F.col(c), 3).alias(c) for c in metric_cols])
+    found = tree_metrics(data, CANDIDATE_TREES)
+    for spec in (M.ridge_spec(), M.ridge_spec(log_target=True)):
+        found = found.unionByName(split_metrics(fit_or_load(data, spec)[0], data).withColumn("model", F.lit(spec.name)))
+    columns = {f"{s}_{k}": F.round(F.max(F.when(F.col("split") == s, F.col(k))), 3) for s in ("train", "test") for k in ("rmse", "mae", "r2")}
+    board = found.groupBy("model").agg(*[c.alias(name) for name, c in columns.items()])
     # One row per model: a handful of rows to rank.
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.col("test_rmse").asc_nulls_last(), F.col("model").asc())
-    return board.withColumn("rank", F.row_number().over(w).cast("int"))
+    place = F.row_number().over(Window.orderBy(F.col("test_rmse").asc_nulls_last(), "model"))
+    return board.withColumn("rank", place)
 
 
 # ---------------------------------------------------------------- shipped model

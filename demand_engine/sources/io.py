@@ -7,6 +7,8 @@ overwrite so a run replaces its own partition and nothing else.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -145,6 +147,11 @@ def fingerprint(df: DataFrame) -> DataFrame:
     )
 
 
+def text_key(text: str) -> str:
+    """A short name for ``text``, for use in paths."""
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
 def fingerprint_value(df: DataFrame) -> str:
     """The fingerprint of ``df`` as a string (one small aggregate)."""
     return fingerprint(df).first()["fingerprint"]
