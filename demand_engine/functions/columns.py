@@ -7,6 +7,7 @@ depends on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,15 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A constant wall-clock time, the same in every session time zone.
+
+    It is built from text: a plain literal would be read in Python's time zone and shown in
+    the session's.
+    """
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
+
+
 def floor_hour(ts: ColumnOrName) -> Column:
     """Truncate a wall-clock timestamp to its hour, keeping ``TIMESTAMP_NTZ``.
 

@@ -42,7 +42,7 @@ def forecast_hours(model: PipelineModel, hours: DataFrame, first_lag: float) ->
     """
     numbered = hours.withColumn("request_id", F.row_number().over(Window.orderBy("datetime")).cast("long"))
     checked = R.validate(
-        numbered.withColumns({"timestamp": F.date_format("datetime", "yyyy-MM-dd HH:mm:ss"), "lag_1h": F.lit(0.0)})
+        numbered.withColumns({"timestamp": F.substring(F.col("datetime").cast("string"), 1, 19), "lag_1h": F.lit(0.0)})
     )
     end = next(i for i, stage in enumerate(model.stages) if isinstance(stage, VectorAssembler))
     inputs = PipelineModel(model.stages[: end + 1]).transform(R.features(checked))

@@ -11,18 +11,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demand_engine.functions.columns import wall_clock
+
 # The two calendar years the rental system covers: first hour and the first hour after.
 SPAN_START = dt.datetime(2023, 1, 1, 0, 0)
 SPAN_END = dt.datetime(2025, 1, 1, 0, 0)
 
 
-def _ntz(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def hours_between(first: Column, last: Column) -> Column:
-    """Whole hours from ``first`` to ``last``."""
-    return F.timestamp_diff("HOUR", first, last)
+    """Whole wall-clock hours from ``first`` to ``last``, also across a change to summer time."""
+    return (last - first).cast("interval hour").cast("long")
 
 
 def expected_hours(
@@ -31,7 +29,7 @@ def expected_hours(
     """Every hour from ``start`` (inclusive) to ``end`` (exclusive) as ``datetime``."""
     n = int((end - start).total_seconds() // 3600)
     return spark.range(n).select(
-        F.timestamp_add("HOUR", F.col("id"), _ntz(start)).alias("datetime")
+        F.timestamp_add("HOUR", F.col("id"), wall_clock(start)).alias("datetime")
     )
 
 
@@ -40,7 +38,7 @@ def in_period(df: DataFrame, start: dt.datetime, end: dt.datetime, ts: str = "da
 
     Plain comparisons with constants, so the filter reaches the table scan.
     """
-    return df.where((F.col(ts) >= _ntz(start)) & (F.col(ts) < _ntz(end)))
+    return df.where((F.col(ts) >= wall_clock(start)) & (F.col(ts) < wall_clock(end)))
 
 
 def trip_quality(trips: DataFrame, start=SPAN_START, end=SPAN_END, late_hours: int = 24) -> DataFrame:
@@ -55,7 +53,7 @@ def trip_quality(trips: DataFrame, start=SPAN_START, end=SPAN_END, late_hours: i
             F.count_if(ts.isNull()).alias("null_datetime"),
             F.count_if(F.col("user_id").isNull()).alias("null_user"),
             F.count_if(F.col("location_id").isNull()).alias("null_location"),
-            F.count_if(ts.isNotNull() & ((ts < _ntz(start)) | (ts >= _ntz(end)))).alias(
+            F.count_if(ts.isNotNull() & ((ts < wall_clock(start)) | (ts >= wall_clock(end)))).alias(
                 "out_of_span"
             ),
             F.count_if(ts.isNotNull() & (F.col("landed_at") > late_limit)).alias(
@@ -100,7 +98,7 @@ def coverage(
     """
     last = end - dt.timedelta(hours=1)
     seen = timestamp_counts(df, ts).withColumn(
-        "in_range", F.col("datetime").between(_ntz(start), _ntz(last))
+        "in_range", F.col("datetime").between(wall_clock(start), wall_clock(last))
     )
     spine = expected_hours(spark, start, end).withColumn("expected", F.lit(True))
     both = spine.join(seen, "datetime", "full")
@@ -136,7 +134,7 @@ def gap_ranges(missing: DataFrame, keys: tuple[str, ...] = ("source",)) -> DataF
     window partition is one source's missing hours, bounded by the span.
     """
     w = Window.partitionBy(*keys).orderBy("datetime")
-    idx = F.timestamp_diff("HOUR", _ntz(dt.datetime(1970, 1, 1)), F.col("datetime"))
+    idx = hours_between(wall_clock(dt.datetime(1970, 1, 1)), F.col("datetime"))
     return (
         missing.withColumn("_run", idx - F.row_number().over(w))
         .groupBy(*keys, "_run")
@@ -300,8 +298,8 @@ def series_coverage(
     window partition is one series, bounded by the hours of the span.
     """
     expected = int((end - start).total_seconds() // 3600)
-    before = _ntz(start - dt.timedelta(hours=1))
-    inside = (F.col("datetime") >= _ntz(start)) & (F.col("datetime") < _ntz(end))
+    before = wall_clock(start - dt.timedelta(hours=1))
+    inside = (F.col("datetime") >= wall_clock(start)) & (F.col("datetime") < wall_clock(end))
     order = Window.partitionBy(key, "inside").orderBy("datetime")
     hours = series.withColumn("inside", inside).withColumn(
         "gap", F.when(F.col("inside"), hours_between(F.coalesce(F.lag("datetime").over(order), before), F.col("datetime")) - 1)
@@ -314,7 +312,7 @@ def series_coverage(
         F.max(F.when(F.col("inside"), F.col("datetime"))).alias("last_hour"),
         F.count_if(~F.col("inside")).alias("out_of_range"),
     )
-    tail = hours_between(F.coalesce(F.col("last_hour"), before), _ntz(end)) - 1
+    tail = hours_between(F.coalesce(F.col("last_hour"), before), wall_clock(end)) - 1
     count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long")
     return (
         members.select(key).distinct().join(found, key, "full")

@@ -13,11 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demand_engine.functions.columns import wall_clock
 from demand_engine.operators import demand as D
 from demand_engine.operators import profile as P
 from demand_engine.operators import quality as Q
 from demand_engine.session import run_folder
 from demand_engine.sources import io
+from demand_engine.sources.published import publish, publish_paths, publish_tables, published_path, read_published
 from demand_engine.sources.tables import (
     read_table,
     read_trip_logs,
@@ -69,23 +71,23 @@ def trip_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly registered, direct and total trips, written and read back."""
-    return io.write_table(build_hourly(spark, data_dir), run_folder(spark, "hourly_demand"))
+    return publish(build_hourly(spark, data_dir), "hourly_demand")
 
 
 def prepared_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15-column modelling table, written and read back."""
-    return io.write_table(build_prepared(spark, data_dir), run_folder(spark, "prepared_dataset"))
+    return publish(build_prepared(spark, data_dir), "prepared_dataset")
 
 
 def prepared_dataset_first_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     table = D.prepare_first_layout(
         build_hourly(spark, data_dir), read_weather(spark, data_dir), read_table(spark, data_dir, "holidays")
     )
-    return io.write_table(table, run_folder(spark, "prepared_dataset_first_layout"))
+    return publish(table, "prepared_dataset_first_layout")
 
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return io.write_table(build_features(spark, data_dir), run_folder(spark, "engineered_features"))
+    return publish(build_features(spark, data_dir), "engineered_features")
 
 
 def station_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,8 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations written as a headed CSV folder and read back with inferred types."""
     path = run_folder(spark, "stations_csv")
     io.write_csv(read_table(spark, data_dir, "stations"), path)
-    back = io.read_csv(spark, path, casts={"location_id": "bigint", "capacity": "int", "zone": "string", "name": "string"})
+    run_id = publish_paths(spark, {"stations_csv": path})
+    back = io.read_csv(spark, published_path(spark, "stations_csv", run_id), casts={"location_id": "bigint", "capacity": "int", "zone": "string", "name": "string"})
     return back.select("location_id", "name", "zone", "capacity", "opened_on")
 
 
@@ -127,28 +130,23 @@ def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def table_summary(df: DataFrame) -> DataFrame:
+    """Rows, trips, first and last hour of an hourly table."""
+    return df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("total_count"), F.lit(0)).cast("long").alias("total_trips"),
+        F.min("datetime").alias("first_hour"),
+        F.max("datetime").alias("last_hour"),
+    )
+
+
 def snapshot_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared-table snapshots of two runs, read back by run id."""
-    path = run_folder(spark, "prepared_snapshots")
     raw = trips(spark, data_dir)
-    cutoff = F.lit(LANDING_CUTOFF).cast("timestamp_ntz")
-    runs = {
-        "before": build_prepared(spark, data_dir, D.hourly_counts(raw.where(F.col("landed_at") < cutoff))),
-        "after": build_prepared(spark, data_dir, D.hourly_counts(raw)),
-    }
-    for run_id, table in runs.items():
-        io.write_snapshot(table, path, run_id)
-    parts = []
-    for run_id in runs:
-        snap = io.read_snapshot(spark, path, run_id)
-        parts.append(
-            snap.agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.coalesce(F.sum("total_count"), F.lit(0)).cast("long").alias("total_trips"),
-                F.min("datetime").alias("first_hour"),
-                F.max("datetime").alias("last_hour"),
-            ).select(F.lit(run_id).alias("run_id"), "*")
-        )
+    runs = {"before": raw.where(F.col("landed_at") < wall_clock(LANDING_CUTOFF)), "after": raw}
+    for run_id, rows in runs.items():
+        publish_tables(spark, {"prepared_snapshot": build_prepared(spark, data_dir, D.hourly_counts(rows))}, run_id)
+    parts = [table_summary(read_published(spark, "prepared_snapshot", r)).select(F.lit(r).alias("run_id"), "*") for r in runs]
     return parts[0].unionByName(parts[1])
 
 

@@ -28,9 +28,10 @@ from demand_engine.operators import trees as T
 from demand_engine.operators.splits import chronological_split as split_rows
 from demand_engine.operators.forecasts import fit_series_models
 from demand_engine.operators.quality import in_period
-from demand_engine.plans.demand import build_features, build_prepared, station_lag_features
+from demand_engine.plans.demand import build_features, build_hourly, build_prepared, station_lag_features, table_summary
 from demand_engine.session import run_folder, workspace
 from demand_engine.sources import io
+from demand_engine.sources.published import publish_tables, read_published
 from demand_engine.sources.tables import read_table
 
 TARGET = "total_count"
@@ -396,3 +397,21 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = spark.read.parquet(predictions_path(record["model_path"]))
     both = scored(reloaded, rows).withColumnRenamed("prediction", "prediction_loaded")
     return both.select("datetime", TARGET, "prediction_saved", "prediction_loaded")
+
+
+def rebuild_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all derived tables, train on them, and publish tables and model as one run.
+
+    Returns a summary of each table as read back by the run's id. The model is published as
+    ``demand_model``, the run with the version of its training data.
+    """
+    hourly = io.write_table(build_hourly(spark, data_dir), run_folder(spark, "rebuilt_hourly"))
+    prepared = io.write_table(build_prepared(spark, data_dir, hourly), run_folder(spark, "rebuilt_prepared"))
+    data, _, record = train_shipped(spark, data_dir, hourly)
+    tables = {"hourly_demand": hourly, "prepared_dataset": prepared, "engineered_features": D.engineer(prepared)}
+    run_id = publish_tables(spark, tables, data_version=data.version, demand_model=record["model_path"])
+    parts = [
+        table_summary(read_published(spark, name, run_id)).select(F.lit(run_id).alias("run_id"), F.lit(name).alias("table"), "*")
+        for name in tables
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demand_engine.functions.columns import wall_clock
 from demand_engine.plans.demand import LANDING_CUTOFF, trips
 from demand_engine.session import run_folder
 from demand_engine.streaming.refresh import HOURLY_COLUMNS, build_incremental, merge_trips, recount_period
@@ -21,7 +22,7 @@ def incremental_hourly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = run_folder(spark, "incremental_hourly")
     raw = trips(spark, data_dir)
-    cutoff = F.lit(LANDING_CUTOFF).cast("timestamp_ntz")
+    cutoff = wall_clock(LANDING_CUTOFF)
     build_incremental(spark, raw.where(F.col("landed_at") < cutoff), base)
     late = raw.where(F.col("landed_at") >= cutoff)
     merge_trips(spark, late, base)
@@ -37,5 +38,5 @@ def backfill_period(
     """Hourly table built from trips landed before the cutoff, with one period recounted from all trips."""
     base = run_folder(spark, "backfilled_hourly")
     raw = trips(spark, data_dir)
-    build_incremental(spark, raw.where(F.col("landed_at") < F.lit(LANDING_CUTOFF).cast("timestamp_ntz")), base)
+    build_incremental(spark, raw.where(F.col("landed_at") < wall_clock(LANDING_CUTOFF)), base)
     return recount_period(spark, raw, base, start, end).select(*HOURLY_COLUMNS)

@@ -20,6 +20,7 @@ from demand_engine.operators import quality as Q
 from demand_engine.operators.splits import seeded_split
 from demand_engine.session import run_folder, workspace
 from demand_engine.sources import io
+from demand_engine.sources.published import publish, publish_paths, published_path
 from demand_engine.sources.tables import read_table
 
 BINARY_COLUMNS = ["sex", "first_class", "second_class", "third_class", "survived"]
@@ -108,7 +109,7 @@ def histogram_by_class(spark: SparkSession, data_dir: str, bins: int = 20) -> Da
 
 
 def passenger_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    return io.write_table(clean(passengers(spark, data_dir)), run_folder(spark, "passengers_clean"))
+    return publish(clean(passengers(spark, data_dir)), "passengers_clean")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +228,8 @@ def passenger_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = io.write_table(before, run_folder(spark, "passenger_scores"))
     path = run_folder(spark, "passenger_model")
     M.save_logistic(spark, fit.scaler, weights, path)
-    scaler, loaded = M.load_logistic(spark.newSession(), path)
+    run_id = publish_paths(spark, {"passenger_model": path})
+    scaler, loaded = M.load_logistic(spark.newSession(), published_path(spark, "passenger_model", run_id))
     return M.predict_with_margin(rows, loaded.margin_from(scaler)).select(
         *CLEAN_COLUMNS, "probability_saved", F.col("probability").alias("probability_loaded")
     )

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demand_engine.functions.columns import floor_hour
+from demand_engine.functions.columns import floor_hour, wall_clock
 from demand_engine.operators import requests as R
 from demand_engine.operators.forecasts import forecast_hours, latest_conditions
 from demand_engine.operators.quality import SPAN_END, SPAN_START, expected_hours, in_period
@@ -15,6 +15,7 @@ from demand_engine.plans.demand import hourly_demand
 from demand_engine.plans.forecasting import SHIPPED_MODEL_NAME, shipped_model
 from demand_engine.session import run_folder
 from demand_engine.sources import io
+from demand_engine.sources.published import publish
 from demand_engine.sources.tables import read_table
 
 
@@ -57,7 +58,7 @@ def served_forecast_review(spark: SparkSession, data_dir: str) -> DataFrame:
     observed = {}
     for hours, name in ((0, "actual_total_count"), (1, "observed_lag_1h"), (168, "observed_lag_168h")):
         reviewed = reviewed.join(_count_before(counts, hours, name), "datetime", "left")
-        known = F.timestamp_add("HOUR", F.lit(-hours), F.col("datetime")) >= F.lit(SPAN_START).cast("timestamp_ntz")
+        known = F.timestamp_add("HOUR", F.lit(-hours), F.col("datetime")) >= wall_clock(SPAN_START)
         observed[name] = F.when(known, F.coalesce(name, F.lit(0))).cast("long")
     return reviewed.withColumns(observed).select(
         "request_id",
@@ -102,4 +103,4 @@ def forecast_week(spark: SparkSession, data_dir: str, first: dt.datetime = dt.da
     table = asked.join(forecasts, "datetime").select(
         "datetime", "conditions", "is_holiday", "lag_1h", "lag_168h", "predicted_total_count", "actual_total_count"
     )
-    return io.write_table(table, run_folder(spark, "week_forecast"))
+    return publish(table, "week_forecast")

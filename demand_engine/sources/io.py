@@ -1,8 +1,5 @@
-"""Writing and reading derived tables: Parquet outputs, headed CSV folders, run
-snapshots, data fingerprints and saved models.
-
-Writers replace only the output they are given; snapshots use dynamic partition
-overwrite so a run replaces its own partition and nothing else.
+"""Writing and reading derived tables: Parquet outputs, headed CSV folders, data
+fingerprints and saved models. Writers replace only the output they are given.
 """
 
 from __future__ import annotations
@@ -99,25 +96,6 @@ def read_csv(
     return df.withColumns(out) if out else df
 
 
-def write_snapshot(df: DataFrame, path: str, run_id: str) -> None:
-    """Store ``df`` as the snapshot of ``run_id``, replacing only that run's snapshot."""
-    (
-        df.withColumn("run_id", F.lit(run_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
-
-
-def read_snapshot(spark: SparkSession, path: str, run_id: str | None = None) -> DataFrame:
-    """Read one run's snapshot (a partition filter, pruned at the scan), or all runs."""
-    found = spark.read.parquet(path).schema
-    names = T.StructType([T.StructField(f.name, T.StringType() if f.name == "run_id" else f.dataType) for f in found])
-    df = spark.read.schema(names).parquet(path)
-    return df.where(F.col("run_id") == run_id) if run_id is not None else df
-
-
 def row_hash(df: DataFrame, seed: int) -> F.Column:
     """A 64-bit hash of every column, with null flags so null, empty and NaN differ."""
     parts = []

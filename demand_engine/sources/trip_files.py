@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_engine.sources import io
+from demand_engine.sources.published import publish_tables, read_published
+from demand_engine.sources.typed_csv import MALFORMED, read_typed_csv
 
 # Each column of a trip file: its type and the text it may hold.
 TRIP_FIELDS = {
@@ -47,3 +49,19 @@ def load_trip_files(spark: SparkSession, folder: str, table: str, quarantine: st
     lines = read_trip_lines(spark, folder)
     io.write_table(lines.where("not well_formed").select("file_name", "line"), quarantine)
     return io.write_table(lines.where("well_formed").select("file_name", *TRIP_FIELDS), table)
+
+
+NAMED_TRIPS = "id bigint, datetime timestamp_ntz, user_id bigint, station string"
+
+
+def load_named_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the trips of the CSV files under ``folder/source=<log>/`` that name their station.
+
+    Trips become ``named_trips``, malformed records ``malformed_trip_records``; returns both.
+    """
+    records = read_typed_csv(spark, folder, NAMED_TRIPS, required=("datetime",))
+    malformed = F.col(MALFORMED).isNotNull()
+    run_id = publish_tables(
+        spark, {"named_trips": records.where(~malformed).drop(MALFORMED), "malformed_trip_records": records.where(malformed).select("source", MALFORMED)}
+    )
+    return read_published(spark, "named_trips", run_id).unionByName(read_published(spark, "malformed_trip_records", run_id), allowMissingColumns=True)

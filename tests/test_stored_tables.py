@@ -6,11 +6,13 @@ import uuid
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from demand_engine.operators.requests import validate
-from demand_engine.plans import passengers
+from demand_engine.plans import demand, passengers
 from demand_engine.session import workspace
 from demand_engine.sources import io
+from demand_engine.sources.published import publish_tables, read_published
 from demand_engine.sources.tables import REQUESTS, TRIPS
 from demand_engine.streaming import refresh
 
@@ -51,12 +53,32 @@ def test_empty_first_load(spark):
     assert refresh.merge_trips(spark, trips(spark, []), base).count() == 0
 
 
-def test_snapshots_keep_run_ids_apart(spark):
-    path = workspace(spark, "test", uuid.uuid4().hex)
-    io.write_snapshot(spark.range(3), path, "1")
-    io.write_snapshot(spark.range(5), path, "01")
-    assert io.read_snapshot(spark, path, "1").count() == 3
-    assert io.read_snapshot(spark, path, "01").count() == 5
+def test_published_runs_stay_apart(spark):
+    name = uuid.uuid4().hex
+    publish_tables(spark, {name: spark.range(3)}, "1")
+    early = read_published(spark, name)
+    publish_tables(spark, {name: spark.range(5), f"{name}-b": spark.range(2)}, "01")
+    assert read_published(spark, name).count() == 5 and early.count() == 3
+    assert read_published(spark, name, "1").count() == 3 and read_published(spark, name, "01").count() == 5
+    publish_tables(spark, {name: spark.range(4)}, "1")
+    assert read_published(spark.newSession(), name, "1").count() == 4 and read_published(spark, name, "01").count() == 5
+
+
+def test_failed_run_publishes_nothing(spark):
+    name = uuid.uuid4().hex
+    publish_tables(spark, {name: spark.range(3)})
+    broken = spark.range(1).select(F.raise_error(F.lit("made-up failure of the test")).alias("id"))
+    with pytest.raises(Exception, match="made-up failure"):
+        publish_tables(spark, {name: spark.range(9), f"{name}-b": broken})
+    assert read_published(spark, name).count() == 3
+    with pytest.raises(LookupError):
+        read_published(spark, f"{name}-b")
+
+
+def test_rerun_replaces_the_table_for_later_jobs(spark, sf0001):
+    assert demand.hourly_demand(spark, sf0001).count() == read_published(spark, "hourly_demand").count()
+    demand.snapshot_outputs(spark, sf0001)
+    assert read_published(spark.newSession(), "prepared_snapshot", "after").count() == demand.build_prepared(spark, sf0001).count()
 
 
 def test_time_with_a_line_end_is_refused(spark):
