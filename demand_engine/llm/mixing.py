@@ -1,105 +1,62 @@
-"""Interleave sources by exact target weights.
+"""Interleave sources to exact target weights by Pfair scheduling.
 
-Documents of a source are cut into blocks. The sources are the leaves of a Huffman tree of
-their weights. Each inner node deals its slots out to its two sides: of its first n slots
-the one side gets the whole number nearest to its exact share, the other the rest. So a
-block finds its slot by arithmetic, one division per level, and nothing has to be listed
-slot by slot. Roundings shrink on the way down: every source is less than two blocks away
-from its exact share at any slot, however long the mixture, and mostly less than one.
+Documents of a source are cut into blocks, and every slot of the mixture takes one block.
+Block j of a source with share w is released at slot floor(j / w) and due by slot
+ceil((j + 1) / w). Of the released blocks, each slot takes the one due first. As the shares
+add up to one, no block is ever late, so at any slot every source is less than one block away
+from its exact share.
 
-When a source runs out, a new phase begins in which the others share its slots.
+The slots are dealt out one after another, so their number is bounded: a larger corpus gets
+larger blocks, not more of them. When a source runs out, a new phase begins in which the
+others share its slots.
 """
 
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_engine.llm.ranks import number_within
 from demand_engine.session import table_path
 
+#: Documents of a block, unless the corpus needs larger ones for its number of slots.
 BLOCK_ROWS = 16
-#: Weights are whole numbers with about this sum, fine enough for 2**30 blocks.
-WHOLE = 1 << 31
+MOST_SLOTS = 1 << 20
+#: Weights are whole numbers with about this sum.
+WHOLE = 1 << 40
 
 
-@dataclass
-class Side:
-    """A source's or group's part in the slots of the group above it: ``part`` of ``whole``, rounded or the rest."""
-
-    whole: int
-    part: int
-    rounded: bool
-
-    def taken(self, slots: int) -> int:
-        """How many of the first ``slots`` slots of the group above belong to this side."""
-        other = self.part if self.rounded else self.whole - self.part
-        near = (2 * other * slots + self.whole) // (2 * self.whole)
-        return near if self.rounded else slots - near
-
-    def slot(self, number: int) -> int:
-        """The slot, in the group above, of this side's slot ``number``."""
-        return ((2 * number + 1) * self.whole - self.rounded) // (2 * self.part)
-
-
-def share_out(weights: np.ndarray) -> list[list[Side]]:
-    """For each source its sides in a Huffman tree of the weights, from the top down."""
+def whole_shares(weights: np.ndarray) -> list[int]:
+    """Whole numbers in proportion to ``weights``; a share is one of them divided by their sum."""
     total = float(weights.sum())
-    groups = [(max(1, round(float(w) / total * WHOLE)), i, [i]) for i, w in enumerate(weights)]
-    heapq.heapify(groups)
-    sides: list[list[Side]] = [[] for _ in weights]
-    for made in range(len(weights), 2 * len(weights) - 1):
-        (a, _, few), (b, _, many) = heapq.heappop(groups), heapq.heappop(groups)
-        for part, members, rounded in ((a, few, True), (b, many, False)):
-            side = Side(a + b, part, rounded)
-            for i in members:
-                sides[i].append(side)
-        heapq.heappush(groups, (a + b, made, few + many))
-    return [s[::-1] for s in sides]
-
-
-def blocks_before(sides: list[Side], slot: int) -> int:
-    """How many blocks a source has in the first ``slot`` slots."""
-    for side in sides:
-        slot = side.taken(slot)
-    return slot
-
-
-def slot_of(sides: list[Side], block: int) -> int:
-    """The slot of a source's ``block``."""
-    for side in reversed(sides):
-        block = side.slot(block)
-    return block
-
-
-@dataclass
-class Phase:
-    """From its blocks ``begin`` to ``end`` a source follows ``sides``, after slot ``start``."""
-
-    source: int
-    begin: int
-    end: int
-    start: int
-    sides: list[Side]
-
-
-def plan_phases(blocks: np.ndarray, weights: np.ndarray) -> list[Phase]:
-    """Phases for sources with so many ``blocks``; each phase ends when a source runs out."""
-    done, start, phases = [0] * len(blocks), 0, []
-    while active := [i for i, b in enumerate(blocks) if done[i] < b]:
-        shares = share_out(weights[active])
-        stop = min(slot_of(s, int(blocks[i]) - done[i] - 1) for i, s in zip(active, shares)) + 1
-        for i, sides in zip(active, shares):
-            took = blocks_before(sides, stop)
-            if took:
-                phases.append(Phase(i, done[i], done[i] + took, start, sides))
-            done[i] += took
-        start += stop
-    return phases
+    return [max(1, round(float(w) / total * WHOLE)) for w in weights]
+
+
+def schedule(blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The source of every slot, for sources with so many ``blocks``."""
+    left, order = [int(b) for b in blocks], []
+    while active := [i for i, b in enumerate(left) if b]:
+        parts = dict(zip(active, whole_shares(weights[active])))
+        whole = sum(parts.values())
+        taken = dict.fromkeys(active, 0)
+        waiting, due = [(0, i) for i in active], []
+        slot, i = 0, active[0]
+        while taken[i] < left[i]:
+            while waiting and waiting[0][0] <= slot:
+                _, i = heapq.heappop(waiting)
+                heapq.heappush(due, (-(-(taken[i] + 1) * whole // parts[i]), i))
+            _, i = heapq.heappop(due)
+            order.append(i)
+            taken[i] += 1
+            heapq.heappush(waiting, (taken[i] * whole // parts[i], i))
+            slot += 1
+        for i, n in taken.items():
+            left[i] -= n
+    return np.array(order, np.int64)
 
 
 def mix_sources(
@@ -111,37 +68,32 @@ def mix_sources(
     0, follows after the others have ended. Without ``weights`` a source's target is the
     square root of its number of documents. A null source is a source of its own. The
     documents of a source come in a fixed shuffled order. ``position`` rises along the
-    mixture; it has gaps where a source's last block is not full.
-
-    The plan has up to one row per pair of sources: meant for hundreds of them, with any
-    number of documents.
+    mixture; it has gaps where a source's last block is not full. ``block_rows`` grows with a
+    corpus that would fill more than ``MOST_SLOTS`` slots.
     """
     rows = documents.select("doc_id", "source")
     counts = sorted(((r["source"], r["count"]) for r in rows.groupBy("source").count().collect()), key=lambda x: (x[0] is not None, x[0]))
     names = [s for s, _ in counts]
     sizes = np.array([n for _, n in counts], np.int64)
+    block_rows = max(block_rows, -(-int(sizes.sum()) // MOST_SLOTS))
     blocks = -(-sizes // block_rows)
     target = np.sqrt(sizes) if weights is None else np.array([weights.get(s, 0.0) for s in names], float)
-    phases, start = [], 0
+    order = [np.zeros(0, np.int64)]
     for chosen in (np.flatnonzero(target > 0), np.flatnonzero(~(target > 0))):
         if len(chosen):
             share = target[chosen] if (target[chosen] > 0).all() else np.sqrt(sizes[chosen])
-            for p in plan_phases(blocks[chosen], share):
-                up = [[side.whole, side.part, int(side.rounded)] for side in reversed(p.sides)]
-                phases.append((names[chosen[p.source]], p.begin, p.end, p.start + start, up))
-            start += int(blocks[chosen].sum())
-    plan = documents.sparkSession.createDataFrame(
-        phases, "_source string, _begin long, _end long, _start long, _sides array<array<long>>"
-    )
+            order.append(chosen[schedule(blocks[chosen], share)])
+    slots = np.argsort(np.concatenate(order), kind="stable")
+    source = np.repeat(np.arange(len(names)), blocks)
+    plan = pa.table({
+        "_source": pa.array(names, pa.string()).take(pa.array(source)),
+        "_block": np.arange(len(source)) - np.repeat(np.cumsum(blocks) - blocks, blocks),
+        "slot": slots,
+    })
     numbered = number_within(rows, "source", F.col("doc_id"), "_number").withColumn("block", F.floor(F.col("_number") / block_rows))
-    placed = numbered.join(
-        plan,
-        F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") >= F.col("_begin")) & (F.col("block") < F.col("_end")),
-    )
-    local = F.expr(
-        "aggregate(_sides, block - _begin, (number, side) -> ((2 * number + 1) * side[0] - side[2]) div (2 * side[1]))"
-    )
-    return placed.withColumn("slot", F.col("_start") + local).select(
+    planned = documents.sparkSession.createDataFrame(plan)
+    placed = numbered.join(planned, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
+    return placed.select(
         "doc_id", "source", "block", "slot", (F.col("slot") * block_rows + F.col("_number") % block_rows).alias("position")
     )
 

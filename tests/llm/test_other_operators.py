@@ -35,15 +35,38 @@ def test_vector_search_recall(spark):
     assert vector_search.nearest_vectors(few, few, 10, Scratch(spark, "test")).count() == 12
 
 
-@pytest.mark.parametrize("weights", [[5.0, 3.0, 1.0, 0.2], [0.001, 0.5, 0.499], [0.5] + [0.5 / 299] * 299, [305.1] + [92.7] * 19])
-def test_shares_stay_within_a_block_of_the_weights(weights):
-    slots, taken = 20_000, np.zeros(20_000, int)
-    for weight, sides in zip(weights, mixing.share_out(np.array(weights))):
-        own = [mixing.slot_of(sides, j) for j in range(mixing.blocks_before(sides, slots))]
-        blocks = np.bincount(own, minlength=slots)
-        taken += blocks
-        assert np.abs(blocks.cumsum() - weight / sum(weights) * np.arange(1, slots + 1)).max() < 1
-    assert (taken == 1).all()
+def plain_schedule(parts, slots):
+    """Look through all sources at every slot for the released block that is due first."""
+    whole, taken, order = sum(parts), [0] * len(parts), []
+    for slot in range(slots):
+        due = [(-(-(n + 1) * whole // p), i) for i, (n, p) in enumerate(zip(taken, parts)) if n * whole // p <= slot]
+        order.append(min(due)[1])
+        taken[order[-1]] += 1
+    return order
+
+
+def test_every_block_keeps_its_release_and_deadline():
+    rng = np.random.default_rng(4)
+    sets = [np.exp(rng.normal(size=rng.integers(1, 12)) * 2.5) for _ in range(120)]
+    sets += [np.array(w) for w in ([0.001, 0.5, 0.499], [0.5] + [0.5 / 299] * 299, [305.1] + [92.7] * 19)]
+    for weights in sets:
+        slots = 3000
+        order = mixing.schedule(np.full(len(weights), slots), weights)[:slots]
+        parts = mixing.whole_shares(weights)
+        whole = sum(parts)
+        for i, part in enumerate(parts):
+            own = np.flatnonzero(order == i)
+            assert all(j * whole // part <= slot < -(-(j + 1) * whole // part) for j, slot in enumerate(own.tolist()))
+            count = np.bincount(own, minlength=slots).cumsum()
+            assert np.abs(count - weights[i] / weights.sum() * np.arange(1, slots + 1)).max() < 1
+        assert order[:400].tolist() == plain_schedule(parts, 400)
+
+
+def test_larger_corpus_gets_larger_blocks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_SLOTS", 50)
+    table = spark.range(3000).selectExpr("id as doc_id", "cast(id % 3 as string) as source")
+    found = mixing.mix_sources(table).collect()
+    assert len({r.position for r in found}) == 3000 and len({r.slot for r in found}) == 51
 
 
 def test_mixture_follows_the_weights_passed_in(spark):
