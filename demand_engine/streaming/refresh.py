@@ -4,9 +4,10 @@ Streaming refresh (``refresh_hourly``): both trip logs are read as file streams
 processed with ``foreachBatch``. Each micro-batch
 
 1. reduces its rows to distinct (source, id, hour) trips,
-2. drops trips already stored by an earlier batch (an anti-join on source and id),
-3. writes the new trips and their per-hour counts under its own ``batch_id``
-   partition by dynamic overwrite, so a replayed batch rewrites exactly what it wrote
+2. drops trips already stored by an earlier batch (an anti-join on source and id with the
+   stored trips of the same months),
+3. writes the new trips, by month, and their per-hour counts under its own ``batch_id``
+   partitions by dynamic overwrite, so a replayed batch rewrites exactly what it wrote
    before and nothing is counted twice,
 
 and after the run ``on_new_version`` is told the data version (the hourly table's
@@ -40,7 +41,7 @@ from demand_engine.sources import io
 from demand_engine.sources.tables import TRIPS
 
 COUNTS = "datetime timestamp_ntz, registered_count bigint, direct_count bigint, total_count bigint"
-TRIP_IDS = "source string, id bigint, datetime timestamp_ntz"
+TRIP_IDS = "source string, id bigint, datetime timestamp_ntz, month date"
 HOURLY_COLUMNS = ["datetime", "registered_count", "direct_count", "total_count"]
 
 
@@ -49,9 +50,21 @@ def _trip_keys(trips: DataFrame) -> DataFrame:
         trips.where(F.col("datetime").isNotNull())
         .select("source", "id", floor_hour("datetime").alias("datetime"))
         .distinct()
+        .withColumn("month", F.trunc("datetime", "month"))
     )
 
 
+def _not_stored(keys: DataFrame, stored: DataFrame) -> DataFrame:
+    """The trips of ``keys`` that are not among the ``stored`` ones.
+
+    Copies of a trip have its time, so only the months at hand are read: the work follows
+    the new trips, not the history.
+    """
+    months = [row["month"] for row in keys.select("month").distinct().collect()]
+    earlier = stored.where(F.col("month").isin(months)).select("source", "id", "month")
+    return keys.join(earlier, ["source", "id", "month"], "left_anti")
+
+
 def hourly_from_counts(counts: DataFrame) -> DataFrame:
     """Sum stored per-batch hourly counts into the hourly table."""
     return (
@@ -103,20 +116,19 @@ def refresh_hourly(
         keys = _trip_keys(batch)
         stored = io.read_if_written(session, trips_path, f"{TRIP_IDS}, batch_id bigint")
         if stored is not None:
-            earlier = stored.where(F.col("batch_id") < batch_id).select("source", "id")
-            keys = keys.join(earlier, ["source", "id"], "left_anti")
+            keys = _not_stored(keys, stored.where(F.col("batch_id") < batch_id))
         # Materialized (a reliable checkpoint) before the trip store it was checked
         # against is written to.
         new_trips = keys.withColumn("batch_id", F.lit(batch_id)).checkpoint()
         (
             new_trips.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("month", "batch_id")
             .parquet(trips_path)
         )
         added = session.read.schema(f"{TRIP_IDS}, batch_id bigint").parquet(trips_path).where(F.col("batch_id") == batch_id)
         (
-            count_by_source(added.drop("batch_id"))
+            count_by_source(added.drop("batch_id", "month"))
             .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -152,20 +164,20 @@ def _latest(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
 def build_incremental(spark: SparkSession, trips: DataFrame, base_dir: str) -> DataFrame:
     """Start an upsertable hourly table from ``trips`` (version 0), replacing any old one."""
     keys = _trip_keys(trips)
-    keys.withColumn("version", F.lit(0)).write.mode("overwrite").partitionBy("version").parquet(
+    keys.withColumn("version", F.lit(0)).write.mode("overwrite").partitionBy("month", "version").parquet(
         f"{base_dir}/trip_ids"
     )
     ids = spark.read.schema(f"{TRIP_IDS}, version int").parquet(f"{base_dir}/trip_ids")
-    hourly = count_by_source(ids.drop("version")).select(*HOURLY_COLUMNS).withColumn("changed", F.lit(False))
+    hourly = count_by_source(ids.drop("version", "month")).select(*HOURLY_COLUMNS).withColumn("changed", F.lit(False))
     hourly.withColumn("version", F.lit(0)).write.mode("overwrite").partitionBy("version").parquet(
         f"{base_dir}/hourly"
     )
     return _latest(spark, f"{base_dir}/hourly")[0]
 
 
-def _write_version(df: DataFrame, path: str) -> None:
+def _write_version(df: DataFrame, path: str, *by: str) -> None:
     """Write ``df`` as its ``version`` partition, replacing only that partition."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by, "version").parquet(path)
 
 
 def merge_trips(spark: SparkSession, new_rows: DataFrame, base_dir: str) -> DataFrame:
@@ -180,11 +192,11 @@ def merge_trips(spark: SparkSession, new_rows: DataFrame, base_dir: str) -> Data
         return build_incremental(spark, new_rows, base_dir)
     # Only ids of committed versions count: a merge interrupted before its hourly
     # version was written is redone from scratch, overwriting its own partitions.
-    ids = spark.read.schema(f"{TRIP_IDS}, version int").parquet(f"{base_dir}/trip_ids").where(F.col("version") <= version).select("source", "id")
-    fresh = _trip_keys(new_rows).join(ids, ["source", "id"], "left_anti")
+    ids = spark.read.schema(f"{TRIP_IDS}, version int").parquet(f"{base_dir}/trip_ids").where(F.col("version") <= version)
+    fresh = _not_stored(_trip_keys(new_rows), ids)
     nxt = version + 1
-    _write_version(fresh.withColumn("version", F.lit(nxt)), f"{base_dir}/trip_ids")
-    added = spark.read.schema(f"{TRIP_IDS}, version int").parquet(f"{base_dir}/trip_ids").where(F.col("version") == nxt).drop("version")
+    _write_version(fresh.withColumn("version", F.lit(nxt)), f"{base_dir}/trip_ids", "month")
+    added = spark.read.schema(f"{TRIP_IDS}, version int").parquet(f"{base_dir}/trip_ids").where(F.col("version") == nxt).drop("version", "month")
     delta = count_by_source(added).select(
         "datetime",
         F.col("registered_count").alias("d_reg"),
@@ -217,11 +229,11 @@ def recount_period(spark: SparkSession, trips: DataFrame, base_dir: str, start:
     keys = _trip_keys(period)
     ids = spark.read.schema(f"{TRIP_IDS}, version int").parquet(f"{base_dir}/trip_ids").where(F.col("version") <= version)
     nxt = version + 1
-    fresh = keys.join(ids.select("source", "id"), ["source", "id"], "left_anti")
-    _write_version(fresh.withColumn("version", F.lit(nxt)), f"{base_dir}/trip_ids")
+    fresh = _not_stored(keys, ids)
+    _write_version(fresh.withColumn("version", F.lit(nxt)), f"{base_dir}/trip_ids", "month")
     stored_hours = in_period(current, start, end).select("datetime", F.col("total_count").alias("_before"), "changed")
     recounted = (
-        count_by_source(keys)
+        count_by_source(keys.drop("month"))
         .join(stored_hours, "datetime", "left")
         .withColumn("changed", F.coalesce("changed", F.lit(False)) | ~F.col("total_count").eqNullSafe(F.col("_before")))
         .select(*HOURLY_COLUMNS, "changed")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pytest
@@ -86,3 +87,18 @@ def test_time_with_a_line_end_is_refused(spark):
     rows = [(1, "2024-03-05T08:00:00", "clear", False, 1.0, 1.0), (2, "2024-03-05T08:00:00\n", "clear", False, 1.0, 1.0)]
     found = {r.request_id: r.error for r in validate(spark.createDataFrame(rows, REQUESTS)).collect()}
     assert found[1] is None and found[2]
+
+
+def test_stored_trips_are_read_by_month(spark):
+    import datetime as dt
+
+    base = workspace(spark, "test", uuid.uuid4().hex)
+    hours = [dt.datetime(2024, m, 1, 5) for m in range(1, 7)]
+    refresh.build_incremental(spark, trips(spark, [("direct", (m, hour)) for m, hour in enumerate(hours)]), base)
+    stored = spark.read.schema(f"{refresh.TRIP_IDS}, version int").parquet(f"{base}/trip_ids")
+    again = trips(spark, [("direct", (2, hours[2])), ("direct", (9, hours[2]))])
+    left = refresh._not_stored(refresh._trip_keys(again), stored)
+    assert [r.id for r in left.collect()] == [9]
+    assert re.search(r"PartitionFilters: \[[^]]*month#\d+ = 2024-03-01", left._jdf.queryExecution().toString())
+    merged = {r.datetime: r.total_count for r in refresh.merge_trips(spark, again, base).collect()}
+    assert merged == {hour: 1 + (hour == hours[2]) for hour in hours}
