@@ -7,6 +7,7 @@ Every audit is one or two aggregations. The expected-hour spine is generated wit
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -411,3 +412,55 @@ def repeated_under_new_ids(trips: DataFrame) -> DataFrame:
         )
         .where(F.col("trips") > 1)
     )
+
+
+def completeness_by_delay(trips: DataFrame) -> DataFrame:
+    """Per source and whole days from trip to landing: trips, those landed by then, and their share of all.
+
+    ``trips`` holds every trip once. A trip that landed before its time counts as day 0.
+    """
+    days = (F.col("landed_at") - F.col("datetime")).cast("interval day").cast("int")
+    counts = trips.groupBy("source", F.greatest(days, F.lit(0)).alias("delay_days")).agg(F.count(F.lit(1)).alias("trips"))
+    # One row per source and day: a small table to sum up in order.
+    landed = F.sum("trips").over(Window.partitionBy("source").orderBy("delay_days"))
+    every = F.sum("trips").over(Window.partitionBy("source"))
+    return counts.withColumns({"landed_trips": landed, "completeness": landed / every})
+
+
+def lag_differences(features: DataFrame, hourly: DataFrame, lags: dict[str, int], start: dt.datetime = SPAN_START) -> DataFrame:
+    """Per lag and month, how far lags that count rows are from the trips so many clock hours before.
+
+    An hour without trips counts as 0; rows whose clock hour lies before ``start`` are left out.
+    """
+    parts = []
+    for lag, hours in lags.items():
+        before = hourly.select(F.timestamp_add("HOUR", F.lit(hours), "datetime").alias("datetime"), F.col("total_count").alias("_served"))
+        compared = features.where(F.timestamp_add("HOUR", F.lit(-hours), F.col("datetime")) >= wall_clock(start))
+        gap = F.abs(F.col(lag) - F.coalesce("_served", F.lit(0)))
+        parts.append(
+            compared.join(before, "datetime", "left")
+            .groupBy(F.lit(lag).alias("lag"), F.trunc("datetime", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(gap != 0).alias("differing"), F.avg(gap).alias("mean_abs_difference"))
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def outside_ranges(train: DataFrame, sources: dict[str, DataFrame], features: list[str]) -> DataFrame:
+    """Per source and feature, the rows below and above the feature's range in ``train``."""
+    long = lambda df: df.select(*[F.col(c).cast("double").alias(c) for c in features]).unpivot([], features, "feature", "value")
+    limits = long(train).groupBy("feature").agg(F.min("value").alias("train_min"), F.max("value").alias("train_max"))
+    parts = []
+    for source, rows in sources.items():
+        counted = (
+            long(rows)
+            .join(limits, "feature")
+            .groupBy("feature")
+            .agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(F.col("value") < F.col("train_min")).alias("below"),
+                F.count_if(F.col("value") > F.col("train_max")).alias("above"),
+            )
+        )
+        # Features of a source without rows are listed as well.
+        parts.append(limits.join(counted, "feature", "left").fillna(0, ["rows", "below", "above"]).select(F.lit(source).alias("source"), "*"))
+    return reduce(DataFrame.unionByName, parts).select("source", "feature", "rows", "train_min", "train_max", "below", "above")

@@ -1,7 +1,8 @@
 """Named audits of the raw tables, each a function of (spark, data_dir).
 
 They find what would bend a forecast unnoticed: stations with gaps, impossible weather
-values, faulty holiday rows, trips before a station opened and trips sent under new ids.
+values, faulty holiday rows, trips before a station opened, trips sent under new ids, hours
+not yet settled, and model inputs unlike those of training.
 """
 
 from __future__ import annotations
@@ -11,6 +12,13 @@ from pyspark.sql import functions as F
 
 from demand_engine.functions.columns import floor_hour
 from demand_engine.operators import quality as Q
+from demand_engine.operators.demand import distinct_trips, engineer
+from demand_engine.operators.models import DEMAND_NUMERIC
+from demand_engine.plans.demand import build_hourly, build_prepared
+from demand_engine.plans.forecasting import materialized_split
+from demand_engine.plans.scoring import request_features
+from demand_engine.session import run_folder
+from demand_engine.sources import io
 from demand_engine.sources.tables import read_table, read_trip_logs
 
 # Least and greatest possible value of each weather measure.
@@ -55,3 +63,22 @@ def station_opening_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def copied_trip_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips delivered again under fresh ids, which inflate hourly demand."""
     return Q.repeated_under_new_ids(read_trip_logs(spark, data_dir))
+
+
+def count_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete trip counts are by days since the trip, to tell when an hour is settled."""
+    return Q.completeness_by_delay(Q.in_period(distinct_trips(read_trip_logs(spark, data_dir)), Q.SPAN_START, Q.SPAN_END))
+
+
+def lag_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the lags used in training, which count rows, are from the clock-hour lags of requests."""
+    hourly = io.write_table(build_hourly(spark, data_dir), run_folder(spark, "audited_hourly"))
+    features = engineer(build_prepared(spark, data_dir, hourly))
+    return Q.lag_differences(features, hourly, {"lag_1h": 1, "lag_168h": 168})
+
+
+def input_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test hours and requests with inputs outside the range seen in training."""
+    split = materialized_split(spark, data_dir)
+    sources = {"test": split.where("split = 'test'"), "requests": request_features(spark, data_dir)}
+    return Q.outside_ranges(split.where("split = 'train'"), sources, DEMAND_NUMERIC)

@@ -586,3 +586,26 @@ SELECT hour AS datetime, count(*) FILTER (WHERE source = 'registered') AS regist
        count(*) FILTER (WHERE source = 'direct') AS direct_count, count(*) AS total_count
 FROM counted GROUP BY hour
 """
+
+REFERENCE_SQL["count_completeness"] = """
+WITH trips AS (
+  SELECT DISTINCT 'registered' AS source, id, datetime, landed_at FROM registered_rentals
+  UNION ALL SELECT DISTINCT 'direct', id, datetime, landed_at FROM direct_rentals
+), days AS (
+  SELECT source, greatest(0, CAST(floor((epoch_us(landed_at) - epoch_us(datetime)) / 86400000000) AS INTEGER)) AS delay_days
+  FROM trips WHERE datetime >= TIMESTAMP '2023-01-01' AND datetime < TIMESTAMP '2025-01-01'
+), counts AS (SELECT source, delay_days, count(*) AS trips FROM days GROUP BY ALL)
+SELECT *, sum(trips) OVER (PARTITION BY source ORDER BY delay_days) AS landed_trips,
+       sum(trips) OVER (PARTITION BY source ORDER BY delay_days) / sum(trips) OVER (PARTITION BY source) AS completeness
+FROM counts"""
+
+REFERENCE_SQL["lag_alignment_audit"] = "WITH" + _FEATURES + """,
+compared AS (
+  SELECT 'lag_1h' AS lag, f.datetime, f.lag_1h AS trained, f.datetime - INTERVAL 1 HOUR AS hour FROM features f
+  UNION ALL SELECT 'lag_168h', f.datetime, f.lag_168h, f.datetime - INTERVAL 168 HOUR FROM features f
+), gaps AS (
+  SELECT c.lag, CAST(date_trunc('month', c.datetime) AS DATE) AS month, abs(c.trained - coalesce(h.total_count, 0)) AS gap
+  FROM compared c LEFT JOIN hourly h ON h.datetime = c.hour WHERE c.hour >= TIMESTAMP '2023-01-01'
+)
+SELECT lag, month, count(*) AS rows, count(*) FILTER (WHERE gap <> 0) AS differing, avg(gap) AS mean_abs_difference
+FROM gaps GROUP BY lag, month"""
