@@ -7,13 +7,15 @@ import uuid
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from demand_engine.operators import models
 from demand_engine.operators.requests import validate
-from demand_engine.plans import demand, passengers
+from demand_engine.plans import demand, forecasting, passengers
 from demand_engine.session import workspace
 from demand_engine.sources import io
-from demand_engine.sources.published import publish_tables, read_published
+from demand_engine.sources.published import publish_tables, published_path, read_published
 from demand_engine.sources.tables import REQUESTS, TRIPS
 from demand_engine.streaming import refresh
 
@@ -102,3 +104,17 @@ def test_stored_trips_are_read_by_month(spark):
     assert re.search(r"PartitionFilters: \[[^]]*month#\d+ = 2024-03-01", left._jdf.queryExecution().toString())
     merged = {r.datetime: r.total_count for r in refresh.merge_trips(spark, again, base).collect()}
     assert merged == {hour: 1 + (hour == hours[2]) for hour in hours}
+
+
+def test_rebuild_publishes_tables_and_model_together(spark, sf0001, monkeypatch):
+    # A model of a few rounds, as only its place in the run matters here.
+    monkeypatch.setitem(models.BOOSTED_PRESETS, "default", (3, 2, 0.3))
+    found = {r.table: r for r in forecasting.rebuild_and_publish(spark, sf0001).collect()}
+    (run_id,) = {r.run_id for r in found.values()}
+    jobs = {"hourly_demand": demand.build_hourly, "prepared_dataset": demand.build_prepared, "engineered_features": demand.build_features}
+    for name, build in jobs.items():
+        assert demand.table_summary(build(spark, sf0001)).first() == tuple(found[name])[2:]
+    model = PipelineModel.load(published_path(spark, "demand_model", run_id))
+    assert models.predict(model, read_published(spark, "engineered_features", run_id)).where("prediction is null").isEmpty()
+    again = {r.table: tuple(r)[1:] for r in forecasting.rebuild_and_publish(spark, sf0001).collect()}
+    assert again == {name: tuple(r)[1:] for name, r in found.items()}
