@@ -143,11 +143,62 @@ def test_language_model_counts_and_beats_the_base(spark, texts, documents):
     assert sum(r.score for r in apart) > sum(r.base_score for r in apart)
 
 
-def test_language_model_is_normalised():
-    share = np.ones(language_model.CLASSES) / language_model.CLASSES
-    possible = np.arange(language_model.CLASSES) % 3 > 0
-    table = language_model.LogBilinear.start(share).table(possible)
-    assert np.allclose((10.0 ** table[5, :20].astype(float)).sum(1), 1, atol=1e-4)
+@pytest.fixture(scope="module")
+def small_model():
+    rng = np.random.default_rng(3)
+    rare = np.zeros(language_model.BANDS)
+    rare[[0, 1, 5, 9]] = 40, 30, 20, 100
+    words = np.sort(rng.integers(20, 500, 60))[::-1]
+    vocabulary = language_model.Vocabulary(9000, 900, 50, rng.integers(0, 1 << 62, 60).astype(np.uint64), words, rare)
+    model = language_model.LogBilinear.start(vocabulary)
+    for part in model.parts():
+        part += rng.normal(0, 0.5, part.shape).astype(np.float32)
+    return vocabulary, model
+
+
+def plain_probability(vocabulary, model, target, one, two):
+    """Both softmaxes written out for one token."""
+    query = model.context[one] * model.position[0] + model.context[two] * model.position[1]
+    kind = vocabulary.class_of[target]
+    score = np.exp(model.classes @ query + model.class_bias) * (vocabulary.class_tokens > 0)
+    found = score[kind] / score.sum()
+    if target >= language_model.FIRST_WORD:
+        same = vocabulary.class_of[language_model.FIRST_WORD :] == kind
+        score = np.exp(model.words @ query + model.word_bias) * same
+        found *= score[target - language_model.FIRST_WORD] / score.sum()
+    return found
+
+
+def test_language_model_is_normalised_and_equals_plain_softmaxes(small_model):
+    vocabulary, model = small_model
+    bands = language_model.FIRST_RARE + language_model.CELLS * np.array([0, 1, 5, 9])
+    every = np.concatenate([[language_model.END, language_model.UNKNOWN], bands, language_model.FIRST_WORD + np.arange(60)])
+    first = language_model.FIRST_WORD
+    for one, two in [(0, 0), (first + 3, first + 40), (first + 40, first + 3), (bands[1] + 7, 2)]:
+        found = 10 ** model.log_probabilities(vocabulary, every, np.full(len(every), one), np.full(len(every), two))
+        assert found.sum() == pytest.approx(1, abs=1e-5)
+        assert found == pytest.approx([plain_probability(vocabulary, model, t, one, two) for t in every], rel=1e-4)
+
+
+def test_language_model_tells_known_words_apart(spark):
+    # Made-up texts in which a word decides the next but one; all words are about equally frequent.
+    rng, rows = random.Random(8), []
+    for i in range(3000):
+        pairs = [rng.randrange(30) for _ in range(20)]
+        rows.append((i, " ".join(f"a{p} b{p}" for p in pairs)))
+    rows += [(-1, "a1 b1 a2 b2 a3 b3"), (-2, "a1 b2 a2 b1 a3 b3")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_texts(table, F.col("doc_id") < 0, Scratch(spark, "test")).collect()}
+    assert found[-1].base_score == pytest.approx(found[-2].base_score)
+    assert found[-1].score > found[-2].score + 0.5
+
+
+def test_vectors_grow_with_the_training_tokens(spark):
+    counts = lambda n: spark.range(n).selectExpr("id as word", "1 + id % 50 as count")
+    few, many = (language_model.gather_vocabulary(counts(n), 1) for n in (10_000, 80_000))
+    assert len(many.words) == pytest.approx(2 * len(few.words), rel=0.01)
+    for v in (few, many):
+        assert v.rare_tokens.sum() + v.word_tokens.sum() + v.texts == v.tokens and (v.rare_tokens >= 0).all()
 
 
 def test_toxicity_on_held_out_rows(spark):
