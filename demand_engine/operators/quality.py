@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demand_engine.functions.columns import wall_clock
+from demand_engine.functions.columns import floor_hour, wall_clock
 
 # The two calendar years the rental system covers: first hour and the first hour after.
 SPAN_START = dt.datetime(2023, 1, 1, 0, 0)
@@ -357,6 +357,62 @@ def measure_quality(df: DataFrame, ranges: dict[str, tuple[float | None, float |
     )
 
 
+def usable(name: str, least: float | None, most: float | None) -> Column:
+    """The measure ``name`` where it is finite and possible, else null."""
+    value = F.col(name)
+    possible = F.abs(value) < float("inf")
+    if least is not None:
+        possible &= value >= least
+    if most is not None:
+        possible &= value <= most
+    return F.when(possible, value)
+
+
+def repaired_weather(
+    hours: DataFrame,
+    readings: DataFrame,
+    ranges: dict[str, tuple[float | None, float | None]],
+    start: dt.datetime = SPAN_START,
+    end: dt.datetime = SPAN_END,
+) -> DataFrame:
+    """Weather of every hour from ``start`` to ``end`` (excluded), with gaps filled from sensor readings.
+
+    A measure is that of the hour's own row if usable, else the mean of the usable readings
+    within the hour, else null; ``repaired`` counts those from readings. Of several rows for an
+    hour the one with the least id counts, and of a reading sent again one copy. Conditions
+    carry on from the last row that has any.
+    """
+    good = {name: usable(name, *limits) for name, limits in ranges.items()}
+    own = hours.groupBy("datetime").agg(F.min_by(F.struct(*(v.alias(n) for n, v in good.items())), F.coalesce("id", F.lit(2**63 - 1))).alias("own"))
+    sensed = (
+        in_period(readings, start, end)
+        .groupBy(floor_hour("datetime").alias("datetime"), "id")
+        .agg(*(F.min(v).alias(n) for n, v in good.items()))
+        .groupBy("datetime")
+        .agg(F.struct(*(F.avg(n).alias(n) for n in good)).alias("sensed"))
+    )
+    # The first hour at which a row's conditions can be known.
+    since = F.greatest(floor_hour(F.timestamp_add("MICROSECOND", F.lit(3_599_999_999), F.col("datetime"))), wall_clock(start))
+    known = (
+        hours.where(F.col("conditions").isNotNull() & F.col("datetime").isNotNull())
+        .groupBy(since.alias("hour"))
+        .agg(F.max_by("conditions", F.struct("datetime", -F.col("id"))).alias("conditions"))
+        .withColumnRenamed("hour", "datetime")
+    )
+    # One row per hour of the span, whatever the number of readings.
+    so_far = Window.orderBy("datetime").rowsBetween(Window.unboundedPreceding, 0)
+    every = expected_hours(hours.sparkSession, start, end)
+    for part in (own, sensed, known):
+        every = every.join(part, "datetime", "left")
+    filled = [F.col(f"own.{n}").isNull() & F.col(f"sensed.{n}").isNotNull() for n in good]
+    return every.select(
+        "datetime",
+        F.last("conditions", ignorenulls=True).over(so_far).alias("conditions"),
+        *(F.coalesce(f"own.{n}", f"sensed.{n}").alias(n) for n in good),
+        sum((f.cast("int") for f in filled), F.lit(0)).alias("repaired"),
+    )
+
+
 def calendar_faults(days: DataFrame, start: dt.datetime = SPAN_START, end: dt.datetime = SPAN_END) -> DataFrame:
     """Holiday rows without a name, with a date that another row has too, or outside the span."""
     same_date = Window.partitionBy("date")

@@ -19,6 +19,7 @@ from demand_engine.plans.forecasting import materialized_split
 from demand_engine.plans.scoring import request_features
 from demand_engine.session import run_folder
 from demand_engine.sources import io
+from demand_engine.sources.published import publish
 from demand_engine.sources.tables import read_table, read_trip_logs
 
 # Least and greatest possible value of each weather measure.
@@ -46,6 +47,12 @@ def weather_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.unionByName(readings)
 
 
+def repair_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly weather table completed from sensor readings, published so that fewer hours are lost to training."""
+    hours, readings = (read_table(spark, data_dir, table) for table in ("weather_hours", "weather_readings"))
+    return publish(Q.repaired_weather(hours, readings, MEASURE_RANGES), "repaired_weather")
+
+
 def holiday_calendar_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faulty rows of the holiday calendar and of the notices it is made from."""
     calendar, notices = (

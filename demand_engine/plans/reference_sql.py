@@ -609,3 +609,28 @@ compared AS (
 )
 SELECT lag, month, count(*) AS rows, count(*) FILTER (WHERE gap <> 0) AS differing, avg(gap) AS mean_abs_difference
 FROM gaps GROUP BY lag, month"""
+
+REFERENCE_SQL["repair_weather_hours"] = """
+WITH hours AS (
+  SELECT unnest(generate_series(TIMESTAMP '2023-01-01 00:00', TIMESTAMP '2024-12-31 23:00', INTERVAL 1 HOUR)) AS datetime
+), own AS (
+  SELECT datetime, CASE WHEN isfinite(temperature_c) THEN temperature_c END AS t,
+    CASE WHEN isfinite(perceived_temperature_c) THEN perceived_temperature_c END AS p,
+    CASE WHEN isfinite(humidity) AND humidity BETWEEN 0 AND 100 THEN humidity END AS h,
+    CASE WHEN isfinite(windspeed_kmh) AND windspeed_kmh >= 0 THEN windspeed_kmh END AS w
+  FROM weather_hours QUALIFY row_number() OVER (PARTITION BY datetime ORDER BY id) = 1
+), sensed AS (
+  SELECT date_trunc('hour', datetime) AS datetime, avg(temperature_c) FILTER (isfinite(temperature_c)) AS t,
+    avg(perceived_temperature_c) FILTER (isfinite(perceived_temperature_c)) AS p,
+    avg(humidity) FILTER (isfinite(humidity) AND humidity BETWEEN 0 AND 100) AS h,
+    avg(windspeed_kmh) FILTER (isfinite(windspeed_kmh) AND windspeed_kmh >= 0) AS w
+  FROM (SELECT DISTINCT * FROM weather_readings) GROUP BY 1
+), known AS (
+  SELECT datetime, arg_min(conditions, id) AS conditions FROM weather_hours WHERE conditions IS NOT NULL GROUP BY datetime
+)
+SELECT e.datetime, k.conditions, coalesce(o.t, s.t) AS temperature_c, coalesce(o.p, s.p) AS perceived_temperature_c,
+  coalesce(o.h, s.h) AS humidity, coalesce(o.w, s.w) AS windspeed_kmh,
+  (o.t IS NULL AND s.t IS NOT NULL)::INT + (o.p IS NULL AND s.p IS NOT NULL)::INT
+    + (o.h IS NULL AND s.h IS NOT NULL)::INT + (o.w IS NULL AND s.w IS NOT NULL)::INT AS repaired
+FROM hours e ASOF LEFT JOIN known k ON e.datetime >= k.datetime
+LEFT JOIN own o ON o.datetime = e.datetime LEFT JOIN sensed s ON s.datetime = e.datetime"""

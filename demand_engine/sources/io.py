@@ -104,8 +104,8 @@ def row_hash(df: DataFrame, seed: int) -> F.Column:
     return F.xxhash64(F.lit(seed), *parts)
 
 
-def fingerprint(df: DataFrame) -> DataFrame:
-    """Row count and an order-free fingerprint of the multiset of rows.
+def fingerprint(df: DataFrame, *keys: str) -> DataFrame:
+    """Row count and an order-free fingerprint of the multiset of rows, for each value of ``keys`` if given.
 
     The fingerprint is the sum of two independent 64-bit row hashes, as exact decimals:
     it does not depend on row order or partitioning, and adding, removing, repeating or
@@ -113,11 +113,12 @@ def fingerprint(df: DataFrame) -> DataFrame:
     """
     h1 = row_hash(df, 42).cast("decimal(38,0)")
     h2 = row_hash(df, 7).cast("decimal(38,0)")
-    return df.agg(
+    return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(h1), F.lit(0).cast("decimal(38,0)")).alias("_s1"),
         F.coalesce(F.sum(h2), F.lit(0).cast("decimal(38,0)")).alias("_s2"),
     ).select(
+        *keys,
         "rows",
         F.concat_ws(
             ":", F.col("rows").cast("string"), F.col("_s1").cast("string"), F.col("_s2").cast("string")
