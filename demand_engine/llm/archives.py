@@ -39,8 +39,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES)
     """Write one record per row of ``pages`` (page_id, url, html) as gzipped WARC files in ``path``.
 
     A null html is an empty payload; a null url is left out. Line ends in a url are percent-coded.
-    Rows without a page_id are left out, as nothing could name their records; rows that repeat
-    one get a record each.
+    Rows that repeat a page_id get a record each. Rows without one are stored in full under a
+    record id made for them, as no revisit could name them.
     """
     owners = payload_owners(pages, least_bytes).select(F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), "original")
     html = F.coalesce(F.col("html"), F.lit(""))
@@ -58,7 +58,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES)
     record = F.concat(
         F.lit("WARC/1.1" + LINE),
         line("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
-        line("WARC-Record-ID", page("page_id")),
+        line("WARC-Record-ID", F.coalesce(page("page_id"), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
         line("WARC-Date", now),
         F.coalesce(line("WARC-Target-URI", url), F.lit("")),
         line("WARC-Payload-Digest", F.lit("sha256:"), F.sha2(html, 256)),
@@ -68,7 +68,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES)
         F.lit(LINE),
         block,
     )
-    rows = pages.select("page_id", "url", "html").where("page_id is not null")
+    rows = pages.select("page_id", "url", "html")
     same = (F.col("page_id") == F.col("_page")) & (F.sha2(html, 256) == F.col("_digest"))
     rows.join(owners, same, "left").select(record.alias("value")).write.option(
         "lineSep", LINE + LINE
@@ -91,12 +91,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """(page_id, payload_bytes, payload_digest, record_type, refers_to, payload) of all records in ``path``.
 
     Revisit records take payload_bytes from the response they refer to; their payload is null.
+    Records of pages without an id have a null page_id.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
-        number = lambda urn: int(urn.rstrip(">").rpartition(":")[2])
+        number = lambda urn: int(urn.rstrip(">").rpartition(":")[2]) if urn.startswith("<urn:page:") else None
         pack = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
         for batch in batches:
             for content in batch.column(0):

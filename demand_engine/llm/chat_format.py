@@ -26,8 +26,6 @@ from demand_engine.llm.wordtokens import encoder
 
 WINDOW_TOKENS = 2048
 HISTORY_TOKENS = 512
-#: Tokens counted for the marks around a turn.
-TURN_MARKS = 8
 END = "</turn>\n"
 _HEADER = re.compile(r"### ((?:[^\\:]|\\.)*): ", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -48,7 +46,8 @@ def unescape(text: str) -> str:
 class Turn:
     role: str
     text: str
-    tokens: int
+    #: Tokens of the turn as written, marks and escapes included.
+    tokens: int = 0
 
     def written(self) -> tuple[str, str, str]:
         return f"### {escape(self.role).replace(':', chr(92) + ':')}: ", escape(self.text), END
@@ -124,16 +123,16 @@ def format_conversations(
         words_of = encoder(tokenizer_path)
         current, open_window, rows = None, None, []
         for batch in batches:
-            for row, end, data, offsets in portions(batch.column(2)):
+            turns = [Turn(role or "", text or "") for role, text in zip(*(c.to_pylist() for c in batch.columns[1:]))]
+            for row, end, data, offsets in portions(pa.array(["".join(t.written()) for t in turns], pa.large_string())):
                 w = words(data, offsets)
-                sums = np.concatenate([[0], np.cumsum(words_of.counts(data, w))])[w.first] if len(w.hash) else np.zeros(end - row + 1)
-                part = batch.slice(row, end - row)
-                for conv, role, text, tokens in zip(*(c.to_pylist() for c in part.columns), np.diff(sums).tolist()):
+                sums = np.concatenate([[0], np.cumsum(words_of.counts(data, w))])[w.first]
+                for conv, turn, turn.tokens in zip(batch.column(0).slice(row, end - row).to_pylist(), turns[row:end], np.diff(sums).tolist()):
                     if open_window is None or conv != current:
                         if open_window is not None:
                             rows.append((current, *open_window.close()))
                         current, open_window = conv, Windows(budget, history)
-                    rows += ((conv, *r) for r in open_window.add(Turn(role or "", text or "", int(tokens) + TURN_MARKS)))
+                    rows += ((conv, *r) for r in open_window.add(turn))
                 if rows:
                     yield as_batch(rows)
                     rows = []

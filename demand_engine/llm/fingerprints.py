@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from demand_engine.llm.textarrays import BLOCK_BYTES, mix, powers
 
-GRAM = 24
-WINDOW = 73
+#: Texts that share 40 characters share a hash; about one run in 13 is kept.
+GRAM = 16
+WINDOW = 25
 _LOW = np.uint64(0xFFFFFFFF)
 
 

@@ -100,7 +100,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, scratch: Scr
     Both tables hold ``vec_id`` and ``embedding``. The score is the Euclidean distance in
     double precision; ties go to the smaller vec_id, and a row never answers itself. Null
     and zero vectors, vectors with null or non-finite components, and those of another
-    length than most take no part. Fewer than ``k`` other rows are all returned.
+    length than most take no part. Of rows that share a vec_id the smallest vector counts.
+    Fewer than ``k`` other rows are all returned.
     """
     shape = F.size("embedding")
     sound = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
@@ -109,7 +110,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, scratch: Scr
     if top is None:
         return vectors.sparkSession.createDataFrame([], out)
     dims, rows = top["dims"], top["count"]
-    pick = lambda df: df.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    pick = lambda df: df.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(F.col("embedding").cast("array<double>")).alias("embedding"))
     sound = pick(sound.where(shape == dims))
     asked = pick(queries.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")) & (shape == dims)))
 

@@ -111,7 +111,7 @@ def test_other_operators_take_odd_and_empty_tables(spark, documents):
         (lambda t: fingerprints.fingerprint_documents(t), documents, total),
         (lambda t: fingerprints.compare_versions(t, ["source"]), documents, total),
         (lambda t: mixing.mix_sources(t), documents, total),
-        (archived, pages, pages.where("page_id is not null").count()),
+        (archived, pages, total),
         (lambda t: chat_format.digest_windows(chat_format.format_conversations(t, path)), turns, turns.select("conv_id").distinct().count()),
     ]:
         assert run(table).count() == expected

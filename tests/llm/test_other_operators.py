@@ -6,6 +6,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from demand_engine.llm import archives, chat_format, mixing, packing, vector_search
 from demand_engine.llm.scratch import Scratch
@@ -17,6 +18,7 @@ def test_vector_search_recall(spark):
     x = (centres[rng.integers(0, 20, 3000)] + rng.normal(size=(3000, 16)) * 0.4).astype(np.float32)
     x[10:40] = x[9]
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    rows += [rows[i] for i in (50, 100, 100, *range(9, 40))]
     rows += [(-1, None), (-2, [0.0] * 16), (-3, [float("nan")] * 16), (-4, [None] * 16), (-5, [1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     queries = table.where("vec_id % 50 = 0")
@@ -114,14 +116,14 @@ def test_stretches_of_an_order_share_no_sequence(spark):
 def test_archives_round_trip(spark):
     # Made-up pages; one holds the text of a record header.
     same = "WARC/1.1\r\n\r\n" + "é" * 100
-    rows = [(5, "http://a", same), (2, None, same), (9, "http://b\r\nX: y", same), (1, "u", "short"), (3, "u", "short"), (4, "u", None)]
+    rows = [(5, "http://a", same), (2, None, same), (9, "http://b\r\nX: y", same), (1, "u", "short"), (3, "u", "short"), (4, "u", None), (None, None, same)]
     scratch = Scratch(spark, "test")
     archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch.path("warc"))
     found = {r.page_id: r for r in archives.resolve_revisits(archives.read_archives(spark, scratch.path("warc"))).collect()}
     for page, _, html in rows:
         payload = (html or "").encode()
         assert found[page].payload_bytes == len(payload) and found[page].payload_digest == hashlib.sha256(payload).hexdigest()
-    assert {p: r.refers_to for p, r in found.items()} == {5: 2, 9: 2, 2: None, 1: None, 3: None, 4: None}
+    assert {p: r.refers_to for p, r in found.items()} == {5: 2, 9: 2, 2: None, 1: None, 3: None, 4: None, None: None}
     assert bytes(found[2].payload).decode() == same
 
 
@@ -138,5 +140,9 @@ def test_conversations_read_back_exactly(spark):
         assert found[c].n_turns == 12 and found[c].loss_chars == len(learnt)
         assert found[c].turns_sha256 == hashlib.sha256("".join(f"{r}\n{x}\n" for r, x in said).encode()).hexdigest()
         assert found[c].loss_sha256 == hashlib.sha256(learnt.encode()).hexdigest()
+    tokenizer = Tokenizer.from_file(packing.word_tokenizer())
+    for r in windows.collect():
+        fresh = len(list(chat_format.read_turns(r.text[r.new_from :])))
+        assert r.tokens == len(tokenizer.encode(r.text, add_special_tokens=False).ids) and (r.tokens <= 150 or fresh == 1)
     later = windows.where("conv_id = 1 and window > 0").collect()
     assert later and all(r.text.startswith("### system: ") and r.new_from > 0 for r in later)

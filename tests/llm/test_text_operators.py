@@ -129,6 +129,17 @@ def test_winnowing_keeps_the_rightmost_smallest(spark, documents):
     assert found[1] == found[len(found) - 3] and found[173] == []
 
 
+def test_half_edited_short_texts_keep_a_common_hash():
+    # Made-up sentences of 80 to 200 characters, each with its second half replaced.
+    rng = random.Random(6)
+    draw = lambda n: "".join(rng.choice("abcdefghij    ") for _ in range(n))
+    for size in range(80, 200):
+        text = draw(size)
+        edited, other = text[: size - size // 2] + draw(size // 2), draw(size)
+        hashes = [fingerprints.winnow(t)[0] for t in (text, edited, other)]
+        assert fingerprints.likeness(hashes[0], hashes[1]) > 0 == fingerprints.likeness(hashes[0], hashes[2])
+
+
 def test_language_model_counts_and_beats_the_base(spark, texts, documents):
     held = F.col("doc_id") % 4 == 0
     found = {r.doc_id: r for r in language_model.score_texts(documents, held, Scratch(spark, "test")).collect()}
