@@ -28,6 +28,8 @@ BLOCK_ROWS = 16
 MOST_SLOTS = 1 << 20
 #: Weights are whole numbers with about this sum.
 WHOLE = 1 << 40
+#: Column that carries a document's place in the mixture.
+PLACE = "mixture_position"
 
 
 def whole_shares(weights: np.ndarray) -> list[int]:
@@ -103,17 +105,12 @@ def mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(spark.read.parquet(table_path(data_dir, "documents")))
 
 
-def document_positions(documents: DataFrame) -> DataFrame:
-    """(doc_id, source, position): one place in the mixture for each doc_id of a source, the first if it repeats."""
-    return mix_sources(documents).groupBy("doc_id", "source").agg(F.min("position").alias("position"))
-
-
 def in_mixed_order(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """``documents`` sorted into the mixture of their sources; every row is kept.
+    """``documents`` sorted into the mixture of their sources, with their place in it as ``PLACE``; every row is kept.
 
     Rows that repeat a doc_id within a source stand together, at the first of their places.
     """
-    places = document_positions(documents)
+    places = mix_sources(documents).groupBy("doc_id", "source").agg(F.min("position").alias("position"))
     rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"), F.col("source").alias("_source"))
     joined = rows.join(places, rows["_id"].eqNullSafe(places["doc_id"]) & rows["_source"].eqNullSafe(places["source"]))
-    return joined.orderBy("position").select("row.*")
+    return joined.orderBy("position").select("row.*", F.col("position").alias(PLACE))

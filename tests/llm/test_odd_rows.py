@@ -75,21 +75,25 @@ def test_one_row_of_each_group_stays(spark, rows, documents, tables):
 
 def test_stages_keep_clean_rows_whole(spark, rows, documents, tables):
     assert as_bag(toxicity.without_toxic(spark, documents, tables)) == Counter(rows)
-    assert as_bag(mixing.in_mixed_order(spark, documents, tables)) == Counter(rows)
-    pieces = packing.packed(spark, documents, tables).collect()
-    assert sum(r.start == 0 for r in pieces) == len(rows)
-    taken = {}
-    for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)):
-        assert r.offset == taken.get(r.sequence_id, 0)
-        taken[r.sequence_id] = r.offset + r.length
-    assert max(taken.values()) <= 4096
+    mixed = mixing.in_mixed_order(spark, documents, tables)
+    places = {(r.doc_id, r.source): r.position for r in mixing.mix_sources(documents).orderBy(F.desc("position")).collect()}
+    assert as_bag(mixed) == Counter((*r, places[r[0], r[3]]) for r in rows)
+    for table in (documents, mixed):
+        pieces = packing.packed(spark, table, tables).collect()
+        assert sum(r.start == 0 for r in pieces) == len(rows)
+        taken = {}
+        for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)):
+            assert r.offset == taken.get(r.sequence_id, 0)
+            taken[r.sequence_id] = r.offset + r.length
+        assert max(taken.values()) <= 4096
 
 
 def test_stages_take_empty_tables(spark, documents, tables):
     for name, stage in corpus_pipeline.STAGES:
         found = stage(spark, documents.limit(0), tables)
         assert found.count() == 0, name
-        assert name == "pack into sequences" or found.columns == documents.columns
+        added = [mixing.PLACE] if name == "mix sources to target weights" else []
+        assert name == "pack into sequences" or found.columns == documents.columns + added
 
 
 def test_other_operators_take_odd_and_empty_tables(spark, documents):

@@ -94,12 +94,21 @@ def test_sequences_follow_the_mixture(spark, tmp_path):
     rows = [(i, "word " * (300 * (i % 3) + 40 + i % 70), f"s{i % 3}") for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
     place = {r.doc_id: r.position for r in mixing.mix_sources(table).collect()}
-    pieces = packing.packed(spark, table, str(tmp_path)).orderBy("sequence_id", "offset").collect()
+    mixed = mixing.in_mixed_order(spark, table, str(tmp_path))
+    pieces = packing.packed(spark, mixed, str(tmp_path)).orderBy("sequence_id", "offset").collect()
     order = np.argsort(np.argsort([place[r.doc_id] for r in pieces]))
     assert len(pieces) == 3000 and np.abs(order - np.arange(3000)).mean() < 150
     assert {r.sequence_id for r in pieces} == set(range(pieces[-1].sequence_id + 1))
 
 
+def test_sequences_follow_the_places_that_documents_carry(spark, tmp_path):
+    # Made-up texts; their places run against their ids and mix no sources.
+    rows = [(i, "word " * (40 + i % 70), "s", 9999 - i) for i in range(10_000)]
+    table = spark.createDataFrame(rows, f"doc_id long, text string, source string, {mixing.PLACE} long")
+    pieces = packing.packed(spark, table, str(tmp_path)).orderBy("sequence_id", "offset").collect()
+    assert [(9999 - r.doc_id) // packing.STRETCH for r in pieces] == [i // packing.STRETCH for i in range(10_000)]
+
+
 def test_stretches_of_an_order_share_no_sequence(spark):
     # Only long pieces first, then only short ones.
     rows = [(i, i, 0, 90 if i < 500 else 7, 0) for i in range(1000)]
