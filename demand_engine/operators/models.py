@@ -8,8 +8,8 @@
   value gets all zeros.
 * Linear models use MLlib's normal-equation solver, the shipped model its boosted trees.
   Candidate tree models are grown side by side by ``trees``.
-* Full-batch logistic gradient descent groups identical rows into weighted rows with
-  a Spark aggregation, then reduces the weighted rows once per step.
+* Logistic models are fitted on distinct rows, weighted by how often they occur. Those
+  are counted by a Spark aggregation, so every step only passes over the distinct rows.
 """
 
 from __future__ import annotations
@@ -352,6 +352,13 @@ class LogisticWeights:
         return z
 
 
+def weighted_rows(train: DataFrame, features: list[str], label: str) -> DataFrame:
+    """The distinct rows of ``features`` and ``label`` (as ``_y``), with how often each occurs (``_n``)."""
+    return train.groupBy(
+        *[F.col(c).cast("double").alias(c) for c in features], F.col(label).cast("double").alias("_y")
+    ).agg(F.count(F.lit(1)).cast("double").alias("_n"))
+
+
 def fit_logistic(train: DataFrame, features: list[str], label: str, C: float | None = 1.0,
                  max_iter: int = 1000) -> LogisticWeights:
     """Library logistic regression with intercept.
@@ -362,10 +369,11 @@ def fit_logistic(train: DataFrame, features: list[str], label: str, C: float | N
     n = train.count()
     reg = 0.0 if C is None else 1.0 / (C * n)
     va = VectorAssembler(inputCols=features, outputCol="features")
-    data = va.transform(train).select("features", F.col(label).cast("double").alias("label"))
+    data = va.transform(weighted_rows(train, features, label)).select("features", F.col("_y").alias("label"), F.col("_n").alias("weight"))
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",
+        weightCol="weight",
         regParam=reg,
         elasticNetParam=0.0,
         standardization=False,
@@ -406,21 +414,18 @@ def fit_logistic_gd(
     ``i > 0`` and the loss moved by less than ``tol``. The returned weights are one
     update past the last recorded loss.
 
-    Identical rows are first grouped into (features, label, weight) by a Spark
-    aggregation; each step is then a reduction over cached NumPy blocks of those rows.
+    Each step is a reduction over cached NumPy blocks of the weighted distinct rows.
     """
     import numpy as np
 
     d = len(features)
-    grouped = train.groupBy(
-        *[F.col(c).cast("double").alias(c) for c in features], F.col(label).cast("double").alias("_y")
-    ).agg(F.count(F.lit(1)).cast("double").alias("_n"))
+
     def to_block(rows):
         a = np.array([tuple(r) for r in rows], dtype=float).reshape(-1, d + 2)
         if len(a):
             yield (a[:, :d], a[:, d], a[:, d + 1])
 
-    blocks = grouped.select(*features, "_y", "_n").rdd.mapPartitions(to_block).cache()
+    blocks = weighted_rows(train, features, label).rdd.mapPartitions(to_block).cache()
     n_rows = float(blocks.map(lambda b: b[2].sum()).sum())
 
     def sums(theta):
