@@ -21,7 +21,7 @@ def folder(spark, tmp_path_factory):
     return path
 
 
-@pytest.mark.parametrize("query", [passengers.compare_classifier_metrics, passengers.compare_logistic_models, passengers.passenger_logistic_regression])
+@pytest.mark.parametrize("query", [passengers.compare_classifier_metrics, passengers.compare_logistic_models, passengers.passenger_logistic_regression, passengers.passenger_model_roundtrip])
 def test_library_model_passes_over_distinct_rows(spark, folder, monkeypatch, query):
     fit, seen = LogisticRegression.fit, []
 
