@@ -65,17 +65,22 @@ def number_words(documents: DataFrame, held_out: Column) -> DataFrame:
         for batch in batches:
             for row, end, _, _ in portions(batch.column(1), BLOCK_TEXT_BYTES):
                 part = batch.slice(row, end - row)
-                hashes, sizes = [], []
+                # Each portion is reduced to its distinct words at once, so the block's hashes never lie in memory together.
+                sets, places, sizes = [], [], []
                 for _, _, data, offsets in portions(part.column(1)):
                     w = words(data, offsets)
-                    hashes.append(w.hash)
+                    own, place = np.unique(w.hash, return_inverse=True)
+                    sets.append(own)
+                    places.append(place.astype(np.uint32))
                     sizes.append(np.diff(w.first))
                 size = np.concatenate(sizes)
-                distinct, index, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+                distinct = np.unique(np.concatenate(sets))
+                places = [np.searchsorted(distinct, own).astype(np.uint32)[place] for own, place in zip(sets, places)]
+                count = sum(np.bincount(p, minlength=len(distinct)) for p in places)
                 order = np.argsort(-count, kind="stable")
                 place = np.empty(len(order), np.uint32)
                 place[order] = np.arange(len(order), dtype=np.uint32)
-                numbers = place[index]
+                numbers = np.concatenate([place[p] for p in places])
                 out = part.column(2).to_numpy(zero_copy_only=False).astype(bool)
                 train = np.bincount(numbers[np.repeat(~out, size)], minlength=len(order))
                 stops = np.concatenate([[0], np.cumsum(size)])
