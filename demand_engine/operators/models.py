@@ -6,8 +6,9 @@
 * Categories are encoded with ``StringIndexer(handleInvalid="keep")`` followed by
   ``OneHotEncoder(dropLast=True)``: one slot per training category, and an unseen
   value gets all zeros.
-* Linear models use MLlib's normal-equation solver, the shipped model its boosted trees.
-  Candidate tree models are grown side by side by ``trees``.
+* Linear models use MLlib's normal-equation solver. Boosted trees and forests are grown by
+  ``trees``: a library that starts Spark jobs for every level of every tree takes minutes
+  for hundreds of trees, however few the rows.
 * Logistic models are fitted on distinct rows, weighted by how often they occur. Those
   are counted by a Spark aggregation, so every step only passes over the distinct rows.
 """
@@ -22,11 +23,12 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_engine.functions.columns import sigmoid
+from demand_engine.operators.trees import CUTS, BoostedRegressor, Boosting
 
 # Inputs of the demand models: calendar, peak and lag features, then the condition.
 DEMAND_NUMERIC = [
@@ -61,8 +63,6 @@ BOOSTED_PRESETS: dict[str, tuple[int, int, float]] = {
     "deep": (1200, 8, 0.03),
 }
 BOOSTED_SAMPLING = 0.9
-# Histogram resolution of the tree learners.
-TREE_BINS = 256
 
 
 # --------------------------------------------------------------------------- scaler
@@ -167,7 +167,7 @@ class RegressionSpec:
                 "log_target": self.log_target,
                 "estimator": self.estimator,
                 "params": self.params,
-                "bins": TREE_BINS,
+                "cuts": CUTS,
                 "sampling": BOOSTED_SAMPLING,
             },
             sort_keys=True,
@@ -207,17 +207,8 @@ def _estimator(spec: RegressionSpec, train: DataFrame):
             fitIntercept=True,
         )
     if spec.estimator == "boosted":
-        return GBTRegressor(
-            featuresCol="features",
-            labelCol="label",
-            maxIter=int(p["rounds"]),
-            maxDepth=int(p["depth"]),
-            stepSize=float(p["rate"]),
-            subsamplingRate=BOOSTED_SAMPLING,
-            featureSubsetStrategy=str(BOOSTED_SAMPLING),
-            maxBins=TREE_BINS,
-            seed=int(p.get("seed", 0)),
-            maxMemoryInMB=1024,
+        return BoostedRegressor(
+            Boosting(int(p["rounds"]), int(p["depth"]), float(p["rate"]), BOOSTED_SAMPLING, seed=int(p.get("seed", 0)))
         )
     raise ValueError(f"unknown estimator {spec.estimator!r}")
 

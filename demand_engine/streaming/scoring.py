@@ -46,9 +46,11 @@ def score_stream(
         stored = io.read_if_written(session, out_dir, "request_id bigint, batch_id bigint")
         if stored is not None:
             rows = rows.join(stored.where(F.col("batch_id") < batch_id).select("request_id"), "request_id", "left_anti")
-        scored = score(rows, model, model_name, model_version).withColumn("batch_id", F.lit(batch_id)).checkpoint()
+        # Written as it is scored: the earlier batches that it was checked against lie in other partitions.
         (
-            scored.write.mode("overwrite")
+            score(rows, model, model_name, model_version)
+            .withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(out_dir)

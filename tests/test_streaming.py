@@ -66,3 +66,31 @@ def test_stream_scoring_equals_batch(spark, sf0001):
     batch = R.score(reqs, model, "m", "1")
     assert as_bag(streamed.collect()) == as_bag(batch.select(*streamed.columns).collect())
     assert streamed.count() == streamed.select("request_id").distinct().count()
+
+
+class _CountingModel:
+    """Predicts 1 for every row and counts the rows that it is asked for."""
+
+    def __init__(self, spark):
+        self.asked = spark.sparkContext.accumulator(0)
+
+    def transform(self, rows):
+        asked = self.asked
+
+        def predict(_):
+            asked.add(1)
+            return 1.0
+
+        return rows.withColumn("prediction", F.udf(predict, "double")("request_id"))
+
+
+def test_stream_asks_the_model_once_per_request(spark, sf0001):
+    area = _area(spark, "score_once")
+    requests = read_table(spark, sf0001, "demand_requests")
+    model = _CountingModel(spark)
+    requests.repartition(4).write.parquet(f"{area}/landing/first")
+    scored = score_stream(spark, f"{area}/landing", model, "m", "1", f"{area}/out", f"{area}/ckpt")
+    assert model.asked.value == scored.count() == requests.select("request_id").distinct().count()
+    # Requests sent again are not scored again.
+    requests.limit(50).write.parquet(f"{area}/landing/again")
+    assert score_stream(spark, f"{area}/landing", model, "m", "1", f"{area}/out", f"{area}/ckpt").count() == model.asked.value

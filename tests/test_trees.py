@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from demand_engine.operators import models as M
 from demand_engine.operators.trees import Binned, Boosting, Forest, boosted_trees, fit_trees, grow, predict_trees
+from demand_engine.session import run_folder
 
 def inputs():
     return {c: F.col(c) for c in ("a", "b", "c")}
@@ -75,3 +78,35 @@ def test_constant_rows_and_least_rows(spark):
     x = np.array([[1.0, 2.0, 3.0]])
     tree, leaf = grow(Binned.of(x), np.array([0.0, 0.0, 9.0]), np.ones(3), np.arange(1), 5, 2, 0.0)
     assert tree[0].tolist() == [-1] and set(leaf) == {0}
+
+
+def test_boosted_pipeline_takes_few_jobs_and_scores_like_its_trees(spark):
+    x, y = made_rows(400, 3)
+    rows = spark.createDataFrame([(*map(float, r), float(v)) for r, v in zip(x.T, y)], "a double, b double, c double, y double").cache()
+    rows.count()
+    spec = M.RegressionSpec("t", ["a", "b", "c"], None, estimator="boosted", params={"rounds": 60, "depth": 3, "rate": 0.2})
+    spark.sparkContext.setJobGroup("boosted", "fit")
+    model = M.fit_regression(rows, spec, "y")
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosted"))
+    spark.sparkContext.setJobGroup("other", "rest")
+    # Their number does not follow the rounds.
+    assert 0 < jobs < 20
+    path = run_folder(spark, "test")
+    model.write().save(path)
+    loaded = PipelineModel.read().session(spark.newSession()).load(path)
+    order = np.lexsort([*x, y])
+    plain = list(boosted_trees(x[:, order], y[order], Boosting(60, 3, 0.2)))
+    for m in (model, loaded):
+        for r in M.predict(m, rows).limit(40).collect():
+            assert r.prediction == pytest.approx(sum(walk(t, (r.a, r.b, r.c)) for t in plain))
+    shares = M.regressor(loaded).featureImportances.toArray()
+    assert shares.sum() == pytest.approx(1) and shares.min() > 0
+
+
+def test_gains_are_what_the_cuts_take_off_the_error():
+    x, y = made_rows(180, 4)
+    gains = []
+    (feature, _, _, value), leaf = grow(Binned.of(x), y, np.ones(len(y)), np.arange(3), 4, 1, 0.0, gains)
+    gains = np.concatenate(gains)
+    assert (gains[feature < 0] == 0).all() and (gains[feature >= 0] > 0).all()
+    assert gains.sum() == pytest.approx(((y - y.mean()) ** 2).sum() - ((y - value[leaf]) ** 2).sum())
