@@ -4,8 +4,8 @@ Streaming refresh (``refresh_hourly``): both trip logs are read as file streams
 processed with ``foreachBatch``. Each micro-batch
 
 1. reduces its rows to distinct (source, id, hour) trips,
-2. drops trips already stored by an earlier batch (an anti-join on source and id with the
-   stored trips of the same months),
+2. drops trips already stored by an earlier batch (an anti-join on source, id and hour with
+   the stored trips of the same months),
 3. writes the new trips, by month, and their per-hour counts under its own ``batch_id``
    partitions by dynamic overwrite, so a replayed batch rewrites exactly what it wrote
    before and nothing is counted twice,
@@ -54,15 +54,26 @@ def _trip_keys(trips: DataFrame) -> DataFrame:
     )
 
 
-def _not_stored(keys: DataFrame, stored: DataFrame) -> DataFrame:
-    """The trips of ``keys`` that are not among the ``stored`` ones.
+def _not_stored(trips: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct trips of ``trips`` that are not among the ``stored`` ones.
 
     Copies of a trip have its time, so only the months at hand are read: the work follows
-    the new trips, not the history.
+    the new trips, not the history. The join is on the columns that make a trip distinct, so
+    the new trips are shuffled once for both.
     """
-    months = [row["month"] for row in keys.select("month").distinct().collect()]
-    earlier = stored.where(F.col("month").isin(months)).select("source", "id", "month")
-    return keys.join(earlier, ["source", "id", "month"], "left_anti")
+    timed = trips.where(F.col("datetime").isNotNull())
+    months = [row["month"] for row in timed.select(F.trunc("datetime", "month").alias("month")).distinct().collect()]
+    earlier = stored.where(F.col("month").isin(months)).select("source", "id", "datetime")
+    return _trip_keys(trips).join(earlier, ["source", "id", "datetime"], "left_anti")
+
+
+def _gathered(trips: DataFrame) -> DataFrame:
+    """``trips`` with the rows of a month together, for writing by month.
+
+    Else every task holds trips of every month and writes a file for each, so that the files
+    grow with tasks times months. A month too large for one task is split by Spark.
+    """
+    return trips.hint("rebalance", "month")
 
 
 def hourly_from_counts(counts: DataFrame) -> DataFrame:
@@ -113,15 +124,16 @@ def refresh_hourly(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        keys = _trip_keys(batch)
         stored = io.read_if_written(session, trips_path, f"{TRIP_IDS}, batch_id bigint")
-        if stored is not None:
-            keys = _not_stored(keys, stored.where(F.col("batch_id") < batch_id))
-        # Materialized (a reliable checkpoint) before the trip store it was checked
-        # against is written to.
-        new_trips = keys.withColumn("batch_id", F.lit(batch_id)).checkpoint()
+        if stored is None:
+            new_trips = _trip_keys(batch)
+        else:
+            new_trips = _not_stored(batch, stored.where(F.col("batch_id") < batch_id))
+        # The trips checked against lie in the partitions of earlier batches, which this leaves alone.
         (
-            new_trips.write.mode("overwrite")
+            _gathered(new_trips)
+            .withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month", "batch_id")
             .parquet(trips_path)
@@ -163,7 +175,7 @@ def _latest(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
 
 def build_incremental(spark: SparkSession, trips: DataFrame, base_dir: str) -> DataFrame:
     """Start an upsertable hourly table from ``trips`` (version 0), replacing any old one."""
-    keys = _trip_keys(trips)
+    keys = _gathered(_trip_keys(trips))
     keys.withColumn("version", F.lit(0)).write.mode("overwrite").partitionBy("month", "version").parquet(
         f"{base_dir}/trip_ids"
     )
@@ -193,9 +205,9 @@ def merge_trips(spark: SparkSession, new_rows: DataFrame, base_dir: str) -> Data
     # Only ids of committed versions count: a merge interrupted before its hourly
     # version was written is redone from scratch, overwriting its own partitions.
     ids = spark.read.schema(f"{TRIP_IDS}, version int").parquet(f"{base_dir}/trip_ids").where(F.col("version") <= version)
-    fresh = _not_stored(_trip_keys(new_rows), ids)
+    fresh = _not_stored(new_rows, ids)
     nxt = version + 1
-    _write_version(fresh.withColumn("version", F.lit(nxt)), f"{base_dir}/trip_ids", "month")
+    _write_version(_gathered(fresh).withColumn("version", F.lit(nxt)), f"{base_dir}/trip_ids", "month")
     added = spark.read.schema(f"{TRIP_IDS}, version int").parquet(f"{base_dir}/trip_ids").where(F.col("version") == nxt).drop("version", "month")
     delta = count_by_source(added).select(
         "datetime",
@@ -226,14 +238,13 @@ def recount_period(spark: SparkSession, trips: DataFrame, base_dir: str, start:
     period = in_period(trips, start, end)
     if current is None:
         return build_incremental(spark, period, base_dir)
-    keys = _trip_keys(period)
     ids = spark.read.schema(f"{TRIP_IDS}, version int").parquet(f"{base_dir}/trip_ids").where(F.col("version") <= version)
     nxt = version + 1
-    fresh = _not_stored(keys, ids)
-    _write_version(fresh.withColumn("version", F.lit(nxt)), f"{base_dir}/trip_ids", "month")
+    fresh = _not_stored(period, ids)
+    _write_version(_gathered(fresh).withColumn("version", F.lit(nxt)), f"{base_dir}/trip_ids", "month")
     stored_hours = in_period(current, start, end).select("datetime", F.col("total_count").alias("_before"), "changed")
     recounted = (
-        count_by_source(keys.drop("month"))
+        count_by_source(_trip_keys(period).drop("month"))
         .join(stored_hours, "datetime", "left")
         .withColumn("changed", F.coalesce("changed", F.lit(False)) | ~F.col("total_count").eqNullSafe(F.col("_before")))
         .select(*HOURLY_COLUMNS, "changed")

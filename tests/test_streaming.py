@@ -40,6 +40,28 @@ def test_refresh_equals_batch_and_survives_restart(spark, sf0001):
     assert len(set(versions)) == 2 and versions[-1] == versions[-2]
 
 
+def test_a_month_of_stored_trips_is_one_file_per_batch(spark):
+    area = _area(spark, "few_files")
+    trips = spark.range(0, 1200, 1, 4).selectExpr(
+        "id", "timestamp_ntz'2024-01-01' + make_interval(0, id % 12) as datetime", "id as user_id", "id as location_id", "datetime as landed_at"
+    )
+    landing = {label: f"{area}/landing/{label}" for label in TRIP_SOURCES}
+    # Small tables keep their tasks, as large ones do.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for batch in range(2):
+            for folder in landing.values():
+                # The second batch sends half of the first again.
+                trips.withColumn("id", F.col("id") + 600 * batch).write.parquet(f"{folder}/{batch}")
+            hourly = refresh_hourly(spark, landing, f"{area}/out", f"{area}/ckpt")
+        build_incremental(spark, trips.withColumn("source", F.lit("direct")), f"{area}/base")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r.total_count for r in hourly.collect()} == {2 * 150}
+    assert len(spark.read.parquet(f"{area}/out/trips").inputFiles()) == 2 * 12
+    assert len(spark.read.parquet(f"{area}/base/trip_ids").inputFiles()) == 12
+
+
 def test_incremental_merge_is_idempotent(spark, sf0001):
     base = _area(spark, "merge")
     raw = read_trip_logs(spark, sf0001)
